@@ -16,7 +16,7 @@ from talentlake.functions import dims
 from talentlake.functions.rules import first_match, lookup
 from talentlake.functions.text import strip_tags, ws_trim
 from talentlake.sources import landing
-from talentlake.tables import as_of_column, latest_time
+from talentlake.tables import as_of_column
 
 
 # ---------------------------------------------------------------- postings
@@ -87,7 +87,7 @@ def postings_as_of(spark: SparkSession, data_dir: str, as_of=None) -> tuple[Data
     """Raw postings of ``data_dir`` and the ``as_of`` to use (default: newest landing time)."""
     raw = landing.land_job_documents(spark, data_dir)
     if as_of is None:
-        as_of = latest_time(landing.job_documents(spark, data_dir), "inserted_at")
+        as_of = landing.default_as_of(spark, data_dir)
     return raw, as_of
 
 
@@ -142,7 +142,7 @@ def standardize_skills(raw_skills: DataFrame, as_of, aliases=dims.SKILL_ALIASES,
 def skills_as_of(spark: SparkSession, data_dir: str, as_of=None):
     raw = landing.land_skill_documents(spark, data_dir)
     if as_of is None:
-        as_of = latest_time(landing.job_documents(spark, data_dir), "inserted_at")
+        as_of = landing.default_as_of(spark, data_dir)
     return raw, as_of
 
 

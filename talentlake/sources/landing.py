@@ -133,6 +133,23 @@ def land_resume_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return resumes_with_status(read_table(spark, data_dir, "resume_uploads"))
 
 
+def default_as_of(spark: SparkSession, data_dir: str):
+    """Default ``as_of`` of posting queries: the newest posting time already known at its landing.
+
+    Postings whose stated time lies after their own landing time (future or
+    garbage dates) are ignored, so late arrivals and bad clocks do not push the
+    reporting date past the data.
+    """
+    docs = job_documents(spark, data_dir)
+    posted = parse_posting_time(F.col("data.created"))
+    value = docs.where(posted <= F.col("inserted_at")).agg(F.max(posted)).first()[0]
+    if value is None:
+        value = docs.agg(F.max("inserted_at")).first()[0]
+    if value is None:
+        raise ValueError("no job documents to derive as_of from")
+    return value
+
+
 def live_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live posting polls as a batch table (the streaming jobs read the same folder as a stream)."""
     return read_documents(spark, f"{data_dir.rstrip('/')}/live_postings.parquet", schemas.LIVE_POSTING_SCHEMA)
@@ -176,5 +193,8 @@ SELECT resume_id, user_id, raw_text, file_name, file_size, timezone('UTC', uploa
 FROM resume_uploads
 """
 
-# Default as_of of posting queries: newest landing time of a job document.
-AS_OF_SQL = "(SELECT timezone('UTC', max(inserted_at)) FROM job_docs)"
+# Default as_of of posting queries: newest posting time not after its own landing time.
+AS_OF_SQL = """(SELECT max(t) FROM (
+  SELECT coalesce(try_strptime(data.created, '%Y-%m-%dT%H:%M:%SZ'),
+                  try_strptime(data.created, '%Y-%m-%d %H:%M:%S')) AS t, timezone('UTC', inserted_at) AS i
+  FROM job_docs) WHERE t <= i)"""
