@@ -167,7 +167,7 @@ def frequency_of_skills(raw_jobs: DataFrame) -> DataFrame:
         "mid", F.when(mid_ok, (F.col("salary_min") + F.col("salary_max")) / 2))
     agg = pairs.groupBy(F.col("entry").alias("skill_name")).agg(
         F.count(F.lit(1)).alias("frequency"), F.avg("mid").alias("avg_mid"))
-    return agg.crossJoin(F.broadcast(total)).select(
+    return agg.withColumn("postings", total.scalar()).select(
         "skill_name", "frequency", F.col("frequency").alias("job_count"),
         F.when(F.col("postings") > 0, F.col("frequency") / F.col("postings")).otherwise(F.lit(0.0)).alias(
             "demand_weight"),

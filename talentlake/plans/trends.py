@@ -55,7 +55,7 @@ def rank_trending(window_posts: DataFrame, raw_skills: DataFrame, n: int, min_co
     ).where(F.col("demand_count") >= min_count)
     enriched = (
         per_key.join(F.broadcast(category_by_key(raw_skills)), "key", "left")
-        .crossJoin(F.broadcast(total))
+        .withColumn("total", total.scalar())
         .select(
             "key", "skill_name",
             F.coalesce("skill_category", F.lit("Other")).alias("skill_category"),
