@@ -92,6 +92,28 @@ class TableStore:
         return self.replace(name, merged, version if version is not None else (0 if cur is None else cur + 1))
 
 
+    # -- append-only logs: one folder per streaming batch, written at most once
+    def append_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
+        path = f"{self.table_path(name)}/batch={batch_id}"
+        if self._exists(f"{path}/_SUCCESS"):
+            return
+        df.write.mode("overwrite").parquet(path)
+
+    def read_appended(self, name: str, schema) -> DataFrame:
+        """Union of the committed batch folders of a log (empty, with ``schema``, when there are none)."""
+        p, fs = self._fs(self.table_path(name))
+        paths = []
+        if fs.exists(p):
+            for st in fs.listStatus(p):
+                leaf = st.getPath().getName()
+                full = f"{self.table_path(name)}/{leaf}"
+                if st.isDirectory() and leaf.startswith("batch=") and self._exists(f"{full}/_SUCCESS"):
+                    paths.append(full)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths).select(*schema.fieldNames())
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as a CSV folder with a header row. The folder must not exist yet."""
     df.write.mode("errorifexists").option("header", True).csv(path)
