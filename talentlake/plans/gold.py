@@ -10,6 +10,7 @@ from talentlake.functions.mathx import clamp, growth_pct
 from talentlake.functions.rules import first_match
 from talentlake.functions.text import split_entries
 from talentlake.operators.dictionary import match_substrings
+from talentlake.operators.joins import join_dimension
 from talentlake.plans import silver
 from talentlake.sources import landing
 from talentlake.tables import as_of_column
@@ -89,7 +90,7 @@ def posting_skill_mentions(jobs: DataFrame, skills: DataFrame, carry=("job_id",)
     carry = list(carry)
     found = match_substrings(jobs.select(*carry, text.alias("_text")), "_text", skills, "skill_name", carry)
     dim = skills.select(F.lower("skill_name").alias("key"), "skill_name", "skill_category").distinct()
-    return found.join(F.broadcast(dim), "key").select(*carry, "skill_name", "skill_category")
+    return join_dimension(found, dim, "key").select(*carry, "skill_name", "skill_category")
 
 
 def demand_forecast(cleaned: DataFrame, skills: DataFrame, as_of) -> DataFrame:
@@ -107,6 +108,7 @@ def demand_forecast(cleaned: DataFrame, skills: DataFrame, as_of) -> DataFrame:
     grouped = keyed.groupBy("month", "skill_name", "skill_category", "role", "location").agg(
         F.count_distinct("job_id").alias("job_mentions")
     )
+    # At most 13 months in the window: the month totals are broadcast.
     d = (grouped.join(F.broadcast(month_totals), "month")
          .withColumn("demand_percentage", F.col("job_mentions") / F.col("month_jobs") * 100.0))
     key = ["skill_name", "skill_category", "role", "location"]
@@ -128,8 +130,8 @@ def demand_forecast(cleaned: DataFrame, skills: DataFrame, as_of) -> DataFrame:
         growth_pct(dp, F.col("lag6")).alias("six_month_growth"),
     )
     ma3, ma6 = F.col("moving_avg_3month"), F.col("moving_avg_6month")
-    latest = d.agg(F.max("month").alias("month"))
-    out = d.join(F.broadcast(latest), "month").select(
+    latest = d.agg(F.max("month")).scalar()
+    out = d.where(F.col("month") == latest).select(
         "month", "skill_name", "skill_category", "role", "location", "job_mentions", "demand_percentage",
         "moving_avg_3month", "moving_avg_6month", "mom_growth", "three_month_growth", "six_month_growth",
         F.when(ma3 > ma6, "Accelerating").when(ma3 < ma6, "Decelerating").otherwise("Stable").alias(

@@ -75,6 +75,7 @@ def impute_salaries(raw: DataFrame) -> DataFrame:
     )
     needs = (F.col("salary_min").isNull() | F.col("salary_max").isNull()
              | (F.col("salary_min") == 0) | (F.col("salary_max") == 0))
+    # One row per role category (bounded by the rule table): broadcast.
     joined = with_role.join(F.broadcast(by_role), "role_category", "left").withColumns({
         "all_min": overall.select("all_min").scalar(), "all_max": overall.select("all_max").scalar()})
     cols = [c for c in raw.columns if c not in ("salary_min", "salary_max")]

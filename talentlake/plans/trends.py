@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions.text import contains_ci, split_entries, ws_trim
+from talentlake.operators.joins import join_dimension
 from talentlake.operators.topk import top_k
 from talentlake.sources import landing
 from talentlake.tables import as_of_column
@@ -54,7 +55,7 @@ def rank_trending(window_posts: DataFrame, raw_skills: DataFrame, n: int, min_co
         F.count_distinct("company").alias("company_count"),
     ).where(F.col("demand_count") >= min_count)
     enriched = (
-        per_key.join(F.broadcast(category_by_key(raw_skills)), "key", "left")
+        join_dimension(per_key, category_by_key(raw_skills), "key", "left")
         .withColumn("total", total.scalar())
         .select(
             "key", "skill_name",
@@ -113,7 +114,7 @@ def emerging_skills(spark: SparkSession, data_dir: str, as_of=None, days: int =
         F.round(r / float(days), 2).alias("emergence_score"),
     ).where((r >= 2) & ((o == 0) | (r > o)))
     cats = category_by_key(landing.land_skill_documents(spark, data_dir))
-    enriched = scored.join(F.broadcast(cats), "key", "left").select(
+    enriched = join_dimension(scored, cats, "key", "left").select(
         "key", "skill_name", F.coalesce("skill_category", F.lit("Other")).alias("skill_category"),
         "recent_count", "old_count", "first_seen", "last_seen", "growth_rate", "is_new", "emergence_score",
     )
