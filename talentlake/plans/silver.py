@@ -54,8 +54,11 @@ def standardize_experience(c: Column) -> Column:
     return first_match(c, dims.EXPERIENCE_RULES, "Not Specified")
 
 
-def clean_jobs(raw_jobs: DataFrame, as_of) -> DataFrame:
-    """Raw postings → silver postings; rows dated after ``as_of`` are removed (null dates kept)."""
+def clean_jobs(raw_jobs: DataFrame, as_of, carry=()) -> DataFrame:
+    """Raw postings → silver postings; rows dated after ``as_of`` are removed (null dates kept).
+
+    ``carry`` names extra raw columns passed through unchanged (e.g. for model features).
+    """
     limit = as_of_column(as_of)
     return (
         raw_jobs.filter(F.col("job_id").isNotNull())
@@ -79,6 +82,7 @@ def clean_jobs(raw_jobs: DataFrame, as_of) -> DataFrame:
             (F.col("salary_min").isNull() | F.col("salary_max").isNull()).alias("missing_salary"),
             F.coalesce(F.length("description") < 100, F.lit(False)).alias("short_description"),
             F.coalesce(F.col("posted_date") > limit, F.lit(False)).alias("invalid_date"),
+            *carry,
         )
     )
 
