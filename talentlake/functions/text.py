@@ -87,3 +87,13 @@ def title_letter_runs(c) -> Column:
         F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))),
         "",
     )
+
+
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` (a one-element array lambda).
+
+    Higher-order lambdas re-evaluate outer expressions for every element; binding
+    an expensive value (a split text, a lower-cased document) first keeps it to
+    one evaluation per row.
+    """
+    return F.transform(F.array(value), body)[0]
