@@ -16,7 +16,6 @@ text window whose length equals some key length is equi-joined to the keys.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 import pandas as pd
@@ -28,45 +27,35 @@ INLINE_LIMIT = 256
 MAX_KEYS = 2_000_000
 
 _WORD = "A-Za-z0-9_"
-_AUTOMATA: dict[str, object] = {}
+def _automaton_udf(keys: list[str], spark):
+    """Vectorized UDF returning the keys found in each text.
 
+    Everything it needs is defined inside, so executors can run it without
+    importing this package; the automaton is built once per Arrow batch.
+    """
+    shipped = spark.sparkContext.broadcast(keys)
 
-def _automaton(keys: Sequence[str], digest: str):
-    auto = _AUTOMATA.get(digest)
-    if auto is None:
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def matched(texts: pd.Series) -> pd.Series:
         import ahocorasick
 
         auto = ahocorasick.Automaton()
-        for k in keys:
-            if k:
-                auto.add_word(k, k)
+        for k in shipped.value:
+            auto.add_word(k, k)
         auto.make_automaton()
-        _AUTOMATA.clear()
-        _AUTOMATA[digest] = auto
-    return auto
-
 
-def _lower_same_length(text: str) -> str:
-    low = text.lower()
-    if len(low) == len(text):
-        return low
-    return "".join(ch.lower() if len(ch.lower()) == 1 else ch for ch in text)
+        def lower_same_length(text: str) -> str:
+            low = text.lower()
+            if len(low) == len(text):
+                return low
+            return "".join(ch.lower() if len(ch.lower()) == 1 else ch for ch in text)
 
-
-def _automaton_udf(keys: list[str], spark):
-    digest = hashlib.sha1("\u0000".join(keys).encode()).hexdigest()
-    shipped = spark.sparkContext.broadcast(keys)
-
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def matched(texts: pd.Series) -> pd.Series:
-        auto = _automaton(shipped.value, digest)
         out = []
         for t in texts:
-            if t is None or not isinstance(t, str):
+            if not isinstance(t, str):
                 out.append([])
                 continue
-            found = {v for _, v in auto.iter(_lower_same_length(t))} if auto.kind else set()
-            out.append(sorted(found))
+            out.append(sorted({v for _, v in auto.iter(lower_same_length(t))}))
         return pd.Series(out)
 
     return matched
@@ -121,8 +110,9 @@ def match_substrings(df: DataFrame, text_col: str, keys: DataFrame, key_col: str
     if key_list is not None:
         found = contained_keys(F.col(text_col), key_list, spark)
         if whole_words:
-            low = F.lower(F.col(text_col))
-            found = F.filter(found, lambda k: F.regexp_like(low, word_boundary_pattern(k)))
+            pair = F.struct(F.lower(F.col(text_col)).alias("low"), found.alias("cand"))
+            found = F.transform(F.array(pair), lambda x: F.filter(
+                x["cand"], lambda k: F.regexp_like(x["low"], word_boundary_pattern(k))))[0]
         return df.select(*id_cols, F.explode(found).alias("key"))
     return _window_join(df, text_col, keys, key_col, id_cols, whole_words)
 

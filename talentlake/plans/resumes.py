@@ -87,8 +87,9 @@ def taxonomy_of(skills: DataFrame) -> DataFrame:
 
 def matched_keys(text: Column, keys: list[str], spark) -> Column:
     """Taxonomy keys found in the text on ASCII word boundaries, ignoring case."""
-    return bind(F.lower(text), lambda low: F.filter(contained_keys(low, keys, spark),
-                                                    lambda k: F.regexp_like(low, word_boundary_pattern(k))))
+    # The candidate keys may come from a vectorized UDF, which must stay outside any lambda.
+    pair = F.struct(F.lower(text).alias("low"), contained_keys(text, keys, spark).alias("cand"))
+    return bind(pair, lambda x: F.filter(x["cand"], lambda k: F.regexp_like(x["low"], word_boundary_pattern(k))))
 
 
 def extract_skills(parsed: DataFrame, taxonomy: DataFrame) -> DataFrame:

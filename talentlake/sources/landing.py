@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from talentlake.functions.dims import SKILL_DICTIONARY
 from talentlake.sources import schemas
-from talentlake.tables import read_table
+from talentlake.tables import read_table, spread
 from talentlake.session import prepare
 
 
@@ -23,7 +23,7 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType, fmt: st
     """Read a landing folder of documents with a declared schema (parquet or JSON lines)."""
     prepare(spark)
     reader = spark.read.schema(schema)
-    return reader.json(path) if fmt == "json" else reader.parquet(path)
+    return spread(reader.json(path) if fmt == "json" else reader.parquet(path))
 
 
 def parse_posting_time(c: Column) -> Column:

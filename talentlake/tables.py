@@ -13,7 +13,20 @@ from talentlake.session import prepare
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``)."""
     prepare(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give an under-partitioned input one partition per core before per-row work.
+
+    A table stored as a single file with one row group is scanned by one task,
+    so regex and text work on it would run on one core. Large tables already
+    arrive in many splits and are returned untouched (no shuffle at scale).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
 
 
 def latest_time(df: DataFrame, column: str) -> _dt.datetime:
