@@ -59,8 +59,9 @@ def skill_ngrams(resumes: DataFrame, keywords: Sequence[str] = dims.NGRAM_KEYWOR
     kw = F.array(*[F.lit(k) for k in keywords])
 
     def trigrams(words: Column) -> Column:
-        grams = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - n, F.lit(-1))),
-                            lambda i: F.slice(words, i + 1, n))
+        starts = F.when(F.size(words) >= n, F.sequence(F.lit(0), F.size(words) - n)).otherwise(
+            F.array().cast("array<int>"))
+        grams = F.transform(starts, lambda i: F.slice(words, i + 1, n))
         kept = F.filter(grams, lambda g: (F.size(g) == n) & F.exists(g, lambda w: F.array_contains(kw, w)))
         return F.transform(kept, lambda g: F.array_join(g, " "))
 

@@ -123,3 +123,19 @@ def test_cleaning_recommendations_follow_the_reports(spark, sf001):
     recs = {r.priority: r.issue for r in quality.cleaning_recommendations(spark, sf001).collect()}
     report = quality.jobs_quality_report(spark, sf001).first()
     assert ("CRITICAL" in recs) == (report.missing_requirements > 0)
+
+
+def test_skill_ngrams_against_brute_force(spark):
+    # Texts are made up for the test; short texts have no trigram.
+    texts = [("a", "I use Python and SQL daily with python"), ("b", "python"), ("c", "two words"), ("d", None)]
+    df = spark.createDataFrame(texts, "resume_id string, raw_text string")
+    from talentlake.plans import resumes
+    got = {(r.resume_id, r.ngram): r.occurrences for r in resumes.skill_ngrams(df).collect()}
+    expected = {}
+    for rid, text in texts:
+        words = (text or "").lower().split()
+        for i in range(len(words) - 2):
+            g = words[i:i + 3]
+            if any(w in ("python", "java", "sql", "aws", "docker", "react", "node") for w in g) and text:
+                expected[(rid, " ".join(g))] = expected.get((rid, " ".join(g)), 0) + 1
+    assert got == expected
