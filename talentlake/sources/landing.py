@@ -130,7 +130,7 @@ def land_skill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_resume_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed raw resumes table from the resume uploads of ``data_dir``."""
-    return resumes_with_status(read_table(spark, data_dir, "resume_uploads"))
+    return resumes_with_status(read_table(spark, data_dir, "resume_uploads", text_heavy=True))
 
 
 def default_as_of(spark: SparkSession, data_dir: str):

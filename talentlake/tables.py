@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from talentlake.session import prepare
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``)."""
+def read_table(spark: SparkSession, data_dir: str, name: str, text_heavy: bool = False) -> DataFrame:
+    """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``).
+
+    ``text_heavy`` tables (long documents processed row by row) are spread over all cores.
+    """
     prepare(spark)
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if text_heavy else df
 
 
 def spread(df: DataFrame) -> DataFrame:
