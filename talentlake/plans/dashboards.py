@@ -10,6 +10,7 @@ from talentlake.operators import quantiles
 from talentlake.operators.topk import top_k
 from talentlake.plans import silver
 from talentlake.plans.salaries import role_category_sql, role_category
+from talentlake.session import checkpoint_root
 from talentlake.sources import landing
 
 
@@ -50,24 +51,32 @@ def salary_distribution_by_role(spark: SparkSession, data_dir: str, as_of=None)
 
 
 def skill_heatmap(raw: DataFrame, k: int = 10) -> DataFrame:
+    """Share of each role category's postings listing each of the k most requested skills.
+
+    One pass over the postings builds (role, skill) posting counts; each posting has one role,
+    so a skill's overall posting count is the sum over roles. That small aggregate is
+    checkpointed, the k top skills (a bounded list) are read from it, and every role gets a
+    count for every top skill, zeros included.
+    """
     posts = raw.select("job_id", role_category(F.col("title")).alias("role_category"),
                        F.array_distinct(split_entries(F.col("requirements"), lower=True)).alias("skills"))
-    counts = posts.select("job_id", F.explode("skills").alias("skill")).groupBy("skill").agg(
-        F.count_distinct("job_id").alias("n"))
-    # The k top skills are a bounded list (k values): shipped as literals, so every role
-    # gets a count for every top skill (zeros included) in one grouped pass.
-    top = [r.skill for r in top_k(counts, [F.desc("n"), F.asc("skill")], k).select("skill").collect()]
+    pairs = posts.select("role_category", F.explode_outer("skills").alias("skill"))
+    counts = pairs.groupBy("role_category", "skill").agg(F.count(F.lit(1)).alias("postings"))
+    role_posts = posts.groupBy("role_category").agg(F.count(F.lit(1)).alias("role_posts"))
+    checkpoint_root(raw.sparkSession)
+    small = counts.join(role_posts, "role_category").checkpoint()
+    top = [r.skill for r in top_k(small.where(F.col("skill").isNotNull()).groupBy("skill").agg(
+        F.sum("postings").alias("n")), [F.desc("n"), F.asc("skill")], k).select("skill").collect()]
     if not top:
-        return posts.select("role_category", F.lit(None).cast("string").alias("skill"),
-                            F.lit(0).cast("long").alias("postings"),
+        return small.select("role_category", "skill", F.col("postings").cast("long"),
                             F.lit(None).cast("double").alias("pct")).where(F.lit(False))
-    agg = posts.groupBy("role_category").agg(
-        F.count(F.lit(1)).alias("_role_posts"),
-        *[F.count_if(F.array_contains("skills", s)).alias(f"s{i}") for i, s in enumerate(top)])
-    cells = F.array(*[F.struct(F.lit(s).alias("skill"), F.col(f"s{i}").alias("postings")) for i, s in enumerate(top)])
-    return agg.select("role_category", "_role_posts", F.explode(cells).alias("c")).select(
-        "role_category", "c.skill", "c.postings",
-        (F.col("c.postings") * 100.0 / F.col("_role_posts")).alias("pct"))
+    per_role = small.groupBy("role_category").agg(
+        F.max("role_posts").alias("role_posts"),
+        F.map_from_entries(F.collect_list(F.struct(F.coalesce("skill", F.lit("")), "postings"))).alias("m"))
+    cells = F.array(*[F.lit(s) for s in top])
+    return per_role.select("role_category", "role_posts", F.explode(cells).alias("skill"), "m").select(
+        "role_category", "skill", F.coalesce(F.try_element_at("m", F.col("skill")), F.lit(0)).alias("postings"),
+        (F.coalesce(F.try_element_at("m", F.col("skill")), F.lit(0)) * 100.0 / F.col("role_posts")).alias("pct"))
 
 
 def role_skill_heatmap(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

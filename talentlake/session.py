@@ -8,6 +8,7 @@ so shuffle partition counts and skewed joins are re-planned at run time.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,16 +30,20 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and staged tables.
+    """Shared folder for checkpoints and the tables written by pipelines.
 
-    The cluster names it in ``spark.checkpoint.dir``; the library only reads
-    that setting. Sessions without one (local tests) must set it first.
+    The cluster names it in ``spark.checkpoint.dir``; the library reads that
+    setting. Only a local-mode session without one (tests, a laptop) gets a
+    fresh temporary folder of its own; on a cluster a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="talentlake-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
