@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.functions.text import split_entries
+from collections.abc import Sequence
+
+from talentlake.functions.text import occurrences, split_entries
 from talentlake.operators.dictionary import match_substrings
 from talentlake.operators.joins import join_dimension
 from talentlake.plans import silver
@@ -238,3 +240,50 @@ SELECT job_id, CAST(length(title_clean) AS INTEGER) AS title_length,
             AS INTEGER) AS skill_count
 FROM j
 """
+
+
+# ---------------------------------------------------------------- title and text rules
+
+# Seniority words of a title and the years they imply, first match (two tables in use).
+TITLE_YEARS: tuple[tuple[str, int], ...] = (
+    ("principal", 10), ("lead", 8), ("senior", 5), ("sr", 5), ("mid", 3), ("junior", 1), ("jr", 1), ("intern", 0),
+)
+TITLE_YEARS_SENIOR_SIX: tuple[tuple[str, int], ...] = (
+    ("principal", 10), ("lead", 8), ("senior", 6), ("sr", 6), ("mid", 3), ("junior", 1), ("jr", 1), ("intern", 0),
+)
+
+
+def years_from_title(title: Column, table=TITLE_YEARS, default: int = 2) -> Column:
+    """Years from 'N years' / 'N+ years' in the title, else the first seniority word, else ``default``."""
+    low = F.lower(F.coalesce(title, F.lit("")))
+    stated = F.regexp_extract(low, r"(\d+)\+?\s*years?", 1)
+    expr = None
+    for word, years in table:
+        cond = low.rlike(rf"\b{word}\b")
+        expr = F.when(cond, years) if expr is None else expr.when(cond, years)
+    return F.when(stated != "", stated.cast("int")).otherwise(expr.otherwise(default))
+
+
+# Experience phrases looked for in a description, first found wins.
+EXPERIENCE_PHRASES: tuple[str, ...] = (
+    "0-1 years", "1-2 years", "1-3 years", "2-4 years", "2-5 years", "3-5 years", "5+ years", "5-7 years",
+    "7+ years", "8+ years", "10+ years", "entry level", "fresher", "mid-level", "senior",
+)
+
+
+def experience_phrase(text: Column, phrases: Sequence[str] = EXPERIENCE_PHRASES) -> Column:
+    """First listed experience phrase contained in lower(text), null when none."""
+    low = F.lower(text)
+    return F.coalesce(*[F.when(low.contains(p), F.lit(p)) for p in phrases])
+
+
+def score_skills(title: Column, text: Column, dictionary: Sequence[str], k: int = 25) -> Column:
+    """Dictionary skills ranked by occurrences in the text, times three when named in the title; top k."""
+    low_t, low_x = F.lower(F.coalesce(title, F.lit(""))), F.lower(F.coalesce(text, F.lit("")))
+    entries = F.array(*[F.lit(d.lower()) for d in dictionary])
+    scored = F.transform(entries, lambda s: F.struct(
+        (occurrences(low_x, s) * F.when(low_t.contains(s), 3).otherwise(1)).alias("score"), s.alias("skill")))
+    kept = F.filter(scored, lambda x: x["score"] > 0)
+    ranked = F.array_sort(kept, lambda a, b: F.when(a["score"] > b["score"], -1).when(a["score"] < b["score"], 1)
+                          .when(a["skill"] < b["skill"], -1).when(a["skill"] > b["skill"], 1).otherwise(0))
+    return F.transform(F.slice(ranked, 1, k), lambda x: x["skill"])
