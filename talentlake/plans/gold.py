@@ -12,6 +12,7 @@ from talentlake.functions.text import split_entries
 from talentlake.operators.dictionary import match_substrings
 from talentlake.operators.joins import join_dimension
 from talentlake.plans import silver
+from talentlake.session import checkpoint_root
 from talentlake.sources import landing
 from talentlake.tables import as_of_column
 
@@ -105,9 +106,12 @@ def demand_forecast(cleaned: DataFrame, skills: DataFrame, as_of) -> DataFrame:
     )
     month_totals = recent.groupBy("month").agg(F.count_distinct("job_id").alias("month_jobs"))
     keyed = posting_skill_mentions(recent, skills, ("job_id", "month", "role", "location"))
+    # The grouped mentions are small next to the postings; checkpointing them cuts the lineage so
+    # the text matching runs once even though the latest month and the windows both read them.
+    checkpoint_root(cleaned.sparkSession)
     grouped = keyed.groupBy("month", "skill_name", "skill_category", "role", "location").agg(
         F.count_distinct("job_id").alias("job_mentions")
-    )
+    ).checkpoint()
     # At most 13 months in the window: the month totals are broadcast.
     d = (grouped.join(F.broadcast(month_totals), "month")
          .withColumn("demand_percentage", F.col("job_mentions") / F.col("month_jobs") * 100.0))
@@ -130,7 +134,7 @@ def demand_forecast(cleaned: DataFrame, skills: DataFrame, as_of) -> DataFrame:
         growth_pct(dp, F.col("lag6")).alias("six_month_growth"),
     )
     ma3, ma6 = F.col("moving_avg_3month"), F.col("moving_avg_6month")
-    latest = d.agg(F.max("month")).scalar()
+    latest = grouped.agg(F.max("month")).scalar()
     out = d.where(F.col("month") == latest).select(
         "month", "skill_name", "skill_category", "role", "location", "job_mentions", "demand_percentage",
         "moving_avg_3month", "moving_avg_6month", "mom_growth", "three_month_growth", "six_month_growth",
