@@ -46,7 +46,7 @@ def rarity_of(raw: DataFrame) -> DataFrame:
     pairs = raw.select("job_id", F.explode(F.array_distinct(split_entries(F.col("requirements"), lower=True))).alias(
         "skill"))
     freq = pairs.groupBy("skill").agg(F.count(F.lit(1)).alias("freq"))
-    scored = join_dimension(pairs, freq, "skill").groupBy("job_id").agg(
+    scored = join_dimension(pairs, freq, "skill", derived=True).groupBy("job_id").agg(
         F.count(F.lit(1)).cast("int").alias("skills"), F.avg(1 - F.col("freq") / total).alias("rarity"))
     empty = raw.where(F.size(split_entries(F.col("requirements"))) == 0).select(
         "job_id", F.lit(0).alias("skills"), F.lit(None).cast("double").alias("rarity"))
