@@ -152,7 +152,7 @@ def salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return bands(landing.land_job_documents(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, used as checks
 
 
 

@@ -202,7 +202,7 @@ def role_skill_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return role_skill_cooccurrence(landing.land_job_documents(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, used as checks
 
 JOB_MARKET_TRENDS_SQL = f"""
 WITH j AS ({silver.JOBS_CLEANED_SQL}), p AS (SELECT {landing.AS_OF_SQL} AS as_of),

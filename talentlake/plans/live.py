@@ -282,7 +282,7 @@ def stage_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, used as checks
 
 _POLLS_SQL = """
 SELECT DISTINCT source, source_id, title, company, location, salary_min, salary_max, currency, description, skills,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.functions.text import contains_ci, split_entries, ws_trim
+from talentlake.functions.text import contains_ci, split_entries
 from talentlake.operators.topk import top_k
 from talentlake.plans import silver
 from talentlake.plans.salaries import ROLE_CATEGORY_SQL, with_role_category
@@ -108,7 +108,7 @@ def suggest_jobs(spark: SparkSession, data_dir: str, role: str = DEFAULT_ROLE, n
     return suggest_postings(landing.land_job_documents(spark, data_dir), role, n)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, used as checks
 
 
 

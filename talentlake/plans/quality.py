@@ -254,7 +254,7 @@ def require_loaded(validation: DataFrame) -> None:
         raise RuntimeError(f"load validation failed for: {', '.join(sorted(failed))}")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, used as checks
 
 def _blank_sql(x: str) -> str:
     return f"({x} IS NULL OR regexp_replace({x}, '\\s', '', 'g') = '')"

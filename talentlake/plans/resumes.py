@@ -286,7 +286,7 @@ def certificate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_certificates(read_table(spark, data_dir, "certifications"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, used as checks
 
 _KEPT_RESUMES_SQL = f"""
 SELECT resume_id, raw_text FROM ({landing.RAW_RESUMES_SQL})

@@ -201,7 +201,7 @@ def salary_by_company(spark: SparkSession, data_dir: str, company: str = DEFAULT
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, used as checks
 
 def role_category_sql(x: str) -> str:
     whens = " ".join(

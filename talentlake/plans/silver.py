@@ -7,8 +7,6 @@ shuffles postings or resumes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,7 +210,7 @@ def resumes_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_resumes(landing.land_resume_documents(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, used as checks
 
 def _ws_trim_sql(x: str) -> str:
     return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"

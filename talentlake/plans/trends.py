@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -233,7 +231,7 @@ def role_salary_trend(spark: SparkSession, data_dir: str, role: str = DEFAULT_RO
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, used as checks
 
 _RAW = landing.RAW_JOBS_SQL
 _SKILLS = landing.RAW_SKILLS_SQL

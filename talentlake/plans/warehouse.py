@@ -107,7 +107,7 @@ def daily_warehouse_refresh(spark: SparkSession, data_dir: str, as_of=None,
     return daily_refresh(spark, data_dir, store, as_of, dictionary)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, used as checks
 
 INCREMENTAL_JOB_SYNC_SQL = landing.RAW_JOBS_SQL
 

@@ -155,7 +155,7 @@ def live_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, f"{data_dir.rstrip('/')}/live_postings.parquet", schemas.LIVE_POSTING_SCHEMA)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, used as checks
 
 def _sql_text_list(values) -> str:
     return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + "]"

@@ -1,4 +1,4 @@
-"""Queries without reference SQL: checked against brute-force Python, exact counterparts or held-out laws."""
+"""Queries without SQL checks: checked against brute-force Python, exact counterparts or held-out laws."""
 
 from __future__ import annotations
 
