@@ -7,16 +7,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.functions.text import occurrences, split_entries
-from talentlake.operators.dictionary import match_substrings
+from talentlake.functions.text import bind, occurrences, split_entries
+from talentlake.operators.dictionary import contained_keys, match_substrings
 from talentlake.operators.joins import join_dimension
 from talentlake.plans import silver
 from talentlake.plans.trends import category_by_key
 from talentlake.sources import landing
 
 
+MAP_LIMIT = 100_000
+
+
+def _small_map(df: DataFrame, key: str, value: str, limit: int = MAP_LIMIT) -> dict | None:
+    """A two-column dimension as a Python dict when it has at most ``limit`` rows, else None."""
+    rows = df.select(key, value).limit(limit + 1).collect()
+    return None if len(rows) > limit else {r[0]: r[1] for r in rows}
+
+
+def _entropy(cats: Column) -> Column:
+    """Normalised Shannon entropy of an array of category labels (0 for one category)."""
+    n = F.size(cats)
+    distinct = F.array_distinct(cats)
+    k = F.size(distinct)
+    h = F.aggregate(distinct, F.lit(0.0), lambda acc, c: acc - bind(
+        F.size(F.filter(cats, lambda x: x == c)) / n, lambda p: p * F.log2(p)))
+    return F.when(n == 0, F.lit(None).cast("double")).when(k >= 2, h / F.log2(k)).otherwise(F.lit(0.0))
+
+
 def diversity_of(raw: DataFrame, raw_skills: DataFrame) -> DataFrame:
-    """Normalised Shannon entropy of the categories of each posting's requirement entries."""
+    """Normalised Shannon entropy of the categories of each posting's requirement entries.
+
+    With a category dimension of bounded size the lookup is a literal map and every posting
+    is scored in its own row (no shuffle); otherwise entries are exploded and joined.
+    """
+    categories = _small_map(category_by_key(raw_skills), "key", "skill_category")
+    if categories is not None:
+        lookup_map = F.create_map(*[F.lit(x) for kv in categories.items() for x in kv]) if categories else None
+
+        def cat(e: Column) -> Column:
+            if lookup_map is None:
+                return F.lit("Other")
+            return F.coalesce(F.try_element_at(lookup_map, F.lower(e)), F.lit("Other"))
+
+        scored = bind(F.transform(split_entries(F.col("requirements")), cat), lambda c: F.struct(
+            F.size(c).alias("entries"), F.size(F.array_distinct(c)).alias("categories"),
+            _entropy(c).alias("diversity")))
+        return raw.select("job_id", scored.alias("d")).select("job_id", "d.*")
     entries = raw.select("job_id", F.explode(split_entries(F.col("requirements"))).alias("entry")).withColumn(
         "key", F.lower("entry"))
     cats = join_dimension(entries, category_by_key(raw_skills), "key", "left").select(
@@ -72,15 +108,25 @@ def _code(c: Column, codes: dict) -> Column:
 def base_features(cleaned: DataFrame, skills: DataFrame) -> DataFrame:
     """Lengths, salary range / midpoint / ratio, location flags, level and type codes, skill count."""
     text = F.concat(F.coalesce("description_clean", F.lit("")), F.lit(" "), F.coalesce("requirements", F.lit("")))
-    matched = match_substrings(cleaned.select("job_id", text.alias("_t")), "_t", skills, "skill_name", ["job_id"])
     # skills_standardized may hold one name under several categories: each row counts.
     per_name = skills.groupBy(F.lower("skill_name").alias("key")).agg(F.count(F.lit(1)).alias("rows"))
-    counts = join_dimension(matched, per_name, "key").groupBy("job_id").agg(F.sum("rows").cast("int").alias(
-        "skill_count"))
+    rows_by_key = _small_map(per_name, "key", "rows")
+    if rows_by_key is not None:
+        # Bounded taxonomy: match and count in the posting's own row, no shuffle of postings.
+        weights = F.create_map(*[F.lit(x) for kv in rows_by_key.items() for x in kv]) if rows_by_key else None
+        found = contained_keys(text, list(rows_by_key), cleaned.sparkSession)
+        count = (F.aggregate(found, F.lit(0).cast("long"), lambda a, k: a + F.try_element_at(weights, k))
+                 if weights is not None else F.lit(0))
+        counts = None
+    else:
+        matched = match_substrings(cleaned.select("job_id", text.alias("_t")), "_t", skills, "skill_name",
+                                   ["job_id"])
+        counts = join_dimension(matched, per_name, "key").groupBy("job_id").agg(
+            F.sum("rows").cast("int").alias("skill_count"))
     mn, mx = F.col("salary_min_usd"), F.col("salary_max_usd")
     loc = F.lower(F.col("location_standardized"))
-    feats = cleaned.select(
-        "job_id",
+    exprs = [
+        F.col("job_id"),
         F.length("title_clean").alias("title_length"),
         F.length("description_clean").alias("description_length"),
         F.length(F.coalesce("requirements", F.lit(""))).alias("requirements_length"),
@@ -91,7 +137,10 @@ def base_features(cleaned: DataFrame, skills: DataFrame) -> DataFrame:
         F.coalesce(loc.contains("india").cast("int"), F.lit(0)).alias("is_india"),
         _code(F.col("experience_level_standardized"), EXPERIENCE_CODES).alias("experience_level_encoded"),
         _code(F.col("employment_type_standardized"), EMPLOYMENT_CODES).alias("employment_type_encoded"),
-    )
+    ]
+    feats = cleaned.select(*exprs)
+    if counts is None:
+        return cleaned.select(*exprs, count.cast("int").alias("skill_count"))
     return feats.join(counts, "job_id", "left").withColumn("skill_count", F.coalesce("skill_count", F.lit(0)))
 
 
