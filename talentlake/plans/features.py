@@ -12,6 +12,7 @@ from talentlake.operators.dictionary import contained_keys, match_substrings
 from talentlake.operators.joins import join_dimension
 from talentlake.plans import silver
 from talentlake.plans.trends import category_by_key
+from talentlake.session import checkpoint_root
 from talentlake.sources import landing
 
 
@@ -77,12 +78,32 @@ def skill_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rarity_of(raw: DataFrame) -> DataFrame:
-    """Mean over a posting's distinct skills of 1 - (postings with the skill / all postings)."""
+    """Mean over a posting's distinct skills of 1 - (postings with the skill / all postings).
+
+    Skill frequencies are one partial-then-final aggregate; when the skill vocabulary is of
+    bounded size it is shipped as a literal map and each posting is scored in its own row,
+    otherwise the (posting, skill) pairs are joined to it.
+    """
     total = raw.agg(F.count(F.lit(1))).scalar()
-    pairs = raw.select("job_id", F.explode(F.array_distinct(split_entries(F.col("requirements"), lower=True))).alias(
-        "skill"))
+    skills = F.array_distinct(split_entries(F.col("requirements"), lower=True))
+    pairs = raw.select("job_id", F.explode(skills).alias("skill"))
     freq = pairs.groupBy("skill").agg(F.count(F.lit(1)).alias("freq"))
-    scored = join_dimension(pairs, freq, "skill", derived=True).groupBy("job_id").agg(
+    checkpoint_root(raw.sparkSession)
+    freq = freq.checkpoint()
+    by_skill = _small_map(freq, "skill", "freq")
+    if by_skill is not None:
+        counts = F.create_map(*[F.lit(x) for kv in by_skill.items() for x in kv]) if by_skill else None
+
+        def score(sk: Column) -> Column:
+            summed = (F.aggregate(sk, F.lit(0).cast("long"), lambda a, x: a + F.try_element_at(counts, x))
+                      if counts is not None else F.lit(0).cast("long"))
+            return F.struct(F.size(sk).alias("skills"), summed.alias("summed"))
+
+        per_row = raw.select("job_id", bind(skills, score).alias("r")).select("job_id", "r.*")
+        # mean of 1 - c/N over the k skills = 1 - (sum of c) / (k * N); N is a scalar subquery.
+        return per_row.select("job_id", F.col("skills").cast("int").alias("skills"), F.when(
+            F.col("skills") > 0, 1 - F.col("summed") / (F.col("skills") * total)).alias("rarity"))
+    scored = join_dimension(pairs, freq, "skill").groupBy("job_id").agg(
         F.count(F.lit(1)).cast("int").alias("skills"), F.avg(1 - F.col("freq") / total).alias("rarity"))
     empty = raw.where(F.size(split_entries(F.col("requirements"))) == 0).select(
         "job_id", F.lit(0).alias("skills"), F.lit(None).cast("double").alias("rarity"))
