@@ -49,5 +49,5 @@ def tiny(data_root):
 
 @pytest.fixture(scope="session")
 def odd(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
