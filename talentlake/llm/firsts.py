@@ -36,22 +36,23 @@ def _stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, first = keys[-1], firsts[-1]
         state = np.where(docs > firsts, _LATER, np.where(in_head, _UNSURE, -1)).astype(np.int32)
         told = state >= 0
-        yield pa.RecordBatch.from_arrays([pa.array(x[told]) for x in (keys, docs, places, state)],
-                                         ["key", "doc_id", "place", "state"])
+        yield pa.RecordBatch.from_arrays([pa.array(x[told]) for x in (keys, docs, places, firsts, state)],
+                                         ["key", "doc_id", "place", "first", "state"])
     if key is not None:
-        yield pa.RecordBatch.from_pydict({"key": np.array([key]), "doc_id": np.array([first]),
-                                          "place": np.array([0]), "state": np.array([_LAST], np.int32)})
+        yield pa.RecordBatch.from_pydict({"key": np.array([key]), "doc_id": np.array([first]), "place": np.array([0]),
+                                          "first": np.array([first]), "state": np.array([_LAST], np.int32)})
 
 
 def later_copies(rows: DataFrame, name: str) -> DataFrame:
-    """(doc_id, place) of the rows (key, doc_id, place) whose key also occurs under a smaller doc_id.
+    """The rows (key, doc_id, place) whose key also occurs under a smaller doc_id, and the ``first`` such id.
 
     Keys are dealt out by range with document and place, so the rows of one common key spread over
     as many tasks as their number asks for. All three columns are longs without nulls.
     """
     ordered = rows.select("key", "doc_id", "place").repartitionByRange("key", "doc_id", "place")
     told = stored(ordered.sortWithinPartitions("key", "doc_id", "place").mapInArrow(
-        _stream, "key long, doc_id long, place long, state int"), name)
-    begun = told.where(F.col("state") != _LATER).groupBy("key").agg(F.min("doc_id").alias("first"))
-    settled = told.where(F.col("state") == _UNSURE).join(begun, "key").where(F.col("doc_id") > F.col("first"))
-    return told.where(F.col("state") == _LATER).select("doc_id", "place").unionByName(settled.select("doc_id", "place"))
+        _stream, "key long, doc_id long, place long, first long, state int"), name)
+    begun = told.where(F.col("state") != _LATER).groupBy("key").agg(F.min("doc_id").alias("begun"))
+    return (told.where(F.col("state") != _LAST).join(begun, "key", "left")
+            .withColumn("first", F.least("first", "begun")).where(F.col("doc_id") > F.col("first"))
+            .select("key", "doc_id", "place", "first"))

@@ -103,6 +103,10 @@ class Hasher:
         """Hash of each byte run."""
         return self._sums(self._letters[data], begins, ends)
 
+    def spans(self, words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of each run of consecutive words."""
+        return self._sums(words, begins, ends)
+
     def windows(self, words: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of each ``width`` consecutive words of one text, and the index of its first word.
 
