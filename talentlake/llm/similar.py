@@ -135,6 +135,72 @@ def could_link(percent: int) -> Column:
     return enough(F.size(F.array_intersect("prefix_a", "prefix_b")) + F.least(*rest), F.col("n_a"), F.col("n_b"), percent)
 
 
+TILE_ROWS, TILE_ELEMENTS = 512, 1 << 18
+TILE = "family long, tile long, low long, high long, rows binary, elements binary"
+
+
+def family_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather rows sorted by (family, n, id) into tiles of one family, bounded in rows and prefix elements."""
+    waiting: list[tuple] = []
+    size = 0
+
+    def tile() -> pa.RecordBatch:
+        families, n, ids, components, parts = zip(*waiting)
+        waiting.clear()
+        rows = np.array([ids, n, components, [len(p) for p in parts]], np.int64)
+        return pa.RecordBatch.from_pydict({
+            "family": [families[0]], "tile": [ids[0]], "low": [n[0]], "high": [n[-1]], "rows": [rows.tobytes()],
+            "elements": [np.concatenate(parts).astype(np.int64).tobytes()]})
+
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns[:4]), batch.column(4)):
+            row = (*row[:4], row[4].values.to_numpy())
+            if waiting and (waiting[0][0] != row[0] or len(waiting) == TILE_ROWS or size > TILE_ELEMENTS):
+                yield tile()
+                size = 0
+            waiting.append(row)
+            size += len(row[4])
+    if waiting:
+        yield tile()
+
+
+class Tile:
+    """Ids, set sizes, components and sorted prefixes of some classes."""
+
+    def __init__(self, row: dict, side: str) -> None:
+        self.ids, self.n, self.components, self.lengths = np.frombuffer(row[f"rows_{side}"], np.int64).reshape(4, -1)
+        self.elements = np.frombuffer(row[f"elements_{side}"], np.int64)
+        self.ends = np.cumsum(self.lengths)
+        self.last = self.elements[self.ends - 1]
+
+    def rest(self, last: np.ndarray) -> np.ndarray:
+        """For each row and each of ``last``, the elements that follow the smaller of it and the row's own last one."""
+        seen = [np.searchsorted(self.elements[end - length:end], last, "right")
+                for end, length in zip(self.ends, self.lengths)]
+        return self.n[:, None] - np.array(seen)
+
+    def holds(self, vocabulary: np.ndarray) -> np.ndarray:
+        """Rows by elements: 1 where the prefix holds the element."""
+        at = np.minimum(np.searchsorted(vocabulary, self.elements), len(vocabulary) - 1)
+        known = vocabulary[at] == self.elements
+        table = np.zeros((len(self.ids), len(vocabulary)), np.float32)
+        table[np.repeat(np.arange(len(self.ids)), self.lengths)[known], at[known]] = 1
+        return table
+
+
+def promising_pairs(a: Tile, b: Tile, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of ids in different components that may be similar by :func:`could_link`'s bound."""
+    common = np.intersect1d(a.elements, b.elements)
+    shared = np.zeros((len(a.ids), len(b.ids)), np.float32)
+    for top in range(0, len(common), 4096):
+        shared += a.holds(common[top:top + 4096]) @ b.holds(common[top:top + 4096]).T
+    most = shared.astype(np.int64) + np.minimum(a.rest(b.last), b.rest(a.last).T)
+    most = np.minimum(most, np.minimum(a.n[:, None], b.n))
+    fits = (100 * most >= percent * (a.n[:, None] + b.n - most)) & (shared > 0) & (a.components[:, None] != b.components)
+    i, j = np.nonzero(fits)
+    return np.minimum(a.ids[i], b.ids[j]), np.maximum(a.ids[i], b.ids[j])
+
+
 class Join:
     """The stored steps of one similarity join."""
 
@@ -159,13 +225,12 @@ class Join:
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of classes that are similar."""
-        for side in "ab":
-            pairs = pairs.join(self.classes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"),
-                                                   F.col("prefix").alias(f"prefix_{side}")), side)
-            if side == "b":
-                pairs = pairs.where(enough(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), self.percent)
-                                    & could_link(self.percent))
-        near = stored(pairs.select("a", "b").distinct(), "near-pairs")
+        for columns in (["n"], ["prefix"]):  # sizes rule most pairs out before any prefix is moved
+            for side in "ab":
+                pairs = pairs.join(self.classes.select(
+                    F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+            pairs = pairs.where(enough(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), self.percent))
+        near = stored(pairs.where(could_link(self.percent)).select("a", "b").distinct(), "near-pairs")
         ids = stored(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-ids")
         sets = stored(whole_sets(self.docs, ids, self.width), "near-sets")
         for side in "ba":
@@ -179,25 +244,38 @@ class Join:
         return shared.select(F.col("first").alias("a"), F.col("group").alias("b")).distinct().unionByName(inside)
 
     def other_pairs(self, shared: DataFrame, joined: DataFrame) -> DataFrame:
-        """All classes of one group, or of two that share an element, whose components are still apart."""
-        members = self.classes.select("id", "n", "group").join(joined.withColumnRenamed("node", "id"), "id", "left")
+        """Pairs of classes in components still apart that may link, other than those of :meth:`first_pairs`.
+
+        Two groups that share an element also share its first group. All groups with one first group
+        form a family, which is compared tile by tile inside tasks; only promising pairs come out.
+        """
+        named = joined.withColumnRenamed("node", "id")
+        members = self.classes.select("id", "group").join(named, "id", "left")
         members = stored(members.withColumn("component", F.coalesce("component", "id")), "members")
-        groups = members.groupBy("group").agg(F.first("n").alias("n"), F.min("component").alias("low"),
-                                              F.max("component").alias("high"))
-        holders = shared.select("key", "group").unionByName(shared.select("key", F.col("first").alias("group"))).distinct()
-        holders = holders.join(groups, "group")
+        groups = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                              F.count("*").alias("size"))
+        several = groups.where("size > 1").select(F.col("group").alias("first"))
+        heads = shared.join(several, "first").select("key", F.col("first").alias("group"), "first").distinct()
+        holders = shared.unionByName(heads).join(groups, "group")
         apart = holders.groupBy("key").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most")
-        holders = stored(holders.join(apart.select("key"), "key"), "holders")
-        a, b = (holders.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("group", "n", "low", "high")]) for s in "ab")
-        sizes = enough(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), self.percent)
-        between = a.join(b, "key").where(sizes & F.expr(
-            "group_a < group_b and not (low_a = high_a and low_b = high_b and low_a = low_b)"))
-        within = groups.where("low < high").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
-        pairs = between.select("group_a", "group_b").distinct().unionByName(within)
-        for s in "ab":
-            pairs = pairs.join(members.select(F.col("group").alias(f"group_{s}"), F.col("id").alias(s),
-                                              F.col("component").alias(f"component_{s}")), f"group_{s}")
-        return pairs.where("component_a != component_b and (group_a != group_b or a < b)").select("a", "b")
+        families = holders.join(apart.select("key"), "key").select(F.col("first").alias("family"), "group").distinct()
+        alike = groups.where("low < high and size > 2").select(F.col("group").alias("family"), "group")
+        rows = families.unionByName(alike).distinct().join(members, "group").select("family", "id", "component")
+        rows = rows.join(self.classes.select("id", "n", "prefix"), "id")
+        tiles = stored(rows.select("family", "n", "id", "component", "prefix").repartitionByRange("family", "n", "id")
+                       .sortWithinPartitions("family", "n", "id").mapInArrow(family_tiles, TILE), "families")
+        a, b = (tiles.select("family", *[F.col(c).alias(f"{c}_{s}") for c in tiles.columns[1:]]) for s in "ab")
+        percent = self.percent
+
+        def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    pairs = promising_pairs(*[Tile(row, side) for side in "ab"], percent)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["a", "b"])
+
+        sizes = enough(F.least("high_a", "high_b"), F.greatest("low_a", "low_b"), F.least("high_a", "high_b"), percent)
+        meet = (F.col("tile_a") <= F.col("tile_b")) & (sizes | (F.greatest("low_a", "low_b") <= F.least("high_a", "high_b")))
+        return a.join(b, "family").where(meet).mapInArrow(promising, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
