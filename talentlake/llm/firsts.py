@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.llm.tables import stored
@@ -56,3 +58,39 @@ def later_copies(rows: DataFrame, name: str) -> DataFrame:
     return (told.where(F.col("state") != _LAST).join(begun, "key", "left")
             .withColumn("first", F.least("first", "begun")).where(F.col("doc_id") > F.col("first"))
             .select("key", "doc_id", "place", "first"))
+
+
+def text_check() -> Column:
+    """31 bits that tell texts under one repeated doc_id apart."""
+    check = F.crc32(F.col("text").cast("binary")).bitwiseAND(0x7FFFFFFF)
+    return F.coalesce(check, F.lit(0)).cast("long").alias("_check")
+
+
+def packed(places: np.ndarray) -> bytes:
+    """Places as a compressed bitmap."""
+    bits = np.zeros(int(places.max()) + 1, bool)
+    bits[places] = True
+    return zlib.compress(np.packbits(bits).tobytes())
+
+
+def unpacked(bitmap: bytes | None, n: int) -> np.ndarray:
+    """True for each of ``n`` places in the bitmap."""
+    bits = np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8)) if bitmap else np.empty(0, np.uint8)
+    out = np.zeros(n, bool)
+    out[:min(n, len(bits))] = bits[:n]
+    return out
+
+
+def bitmaps(later: DataFrame) -> DataFrame:
+    """(doc_id, _check, marks): per text a bitmap of the places that :func:`later_copies` found.
+
+    The upper 32 bits of ``place`` are the text's :func:`text_check`, the lower ones the place.
+    """
+
+    @F.pandas_udf("binary")
+    def bitmap(places: pd.Series) -> pd.Series:
+        return places.map(lambda x: packed(np.asarray(x)))
+
+    places = F.collect_list(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int"))
+    return (later.groupBy("doc_id", F.shiftright("place", 32).alias("_check")).agg(places.alias("places"))
+            .select("doc_id", "_check", bitmap("places").alias("marks")))

@@ -6,7 +6,6 @@ position), so even a line that a third of all documents share is spread over man
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.llm.firsts import later_copies
+from talentlake.llm.firsts import bitmaps, later_copies, text_check, unpacked
 from talentlake.llm.tables import documents, stored
 from talentlake.llm.texts import NEWLINE, SPACES, Hasher, byte_table, lower_ascii, slices
 
@@ -43,21 +42,6 @@ def line_keys(column: pa.Array, hasher: Hasher, min_chars: int) -> Iterator[tupl
         yield first + row, before - np.searchsorted(breaks, bounds[:-1])[row], hasher.runs(lower_ascii(data), begins, ends)
 
 
-def packed(lines: np.ndarray) -> bytes:
-    """Line numbers as a compressed bitmap."""
-    bits = np.zeros(int(lines.max()) + 1, bool)
-    bits[lines] = True
-    return zlib.compress(np.packbits(bits).tobytes())
-
-
-def unpacked(bitmap: bytes | None, n: int) -> np.ndarray:
-    """True for each of ``n`` lines in the bitmap."""
-    bits = np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8)) if bitmap else np.empty(0, np.uint8)
-    out = np.zeros(n, bool)
-    out[:min(n, len(bits))] = bits[:n]
-    return out
-
-
 def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """(key, doc_id, place) per line that counts; ``place`` is the text's checksum, then the line number."""
 
@@ -73,22 +57,9 @@ def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
         F.col("doc_id").cast("long"), text_check(), "text").mapInArrow(hashed, "key long, doc_id long, place long")
 
 
-def text_check():
-    """31 bits that tell texts under one repeated doc_id apart."""
-    return F.coalesce(F.crc32(F.col("text").cast("binary")).bitwiseAND(0x7FFFFFFF), F.lit(0)).cast("long").alias("_check")
-
-
 def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, _check, dropped): the compressed bitmap of the lines that a document loses, where it loses any."""
-    later = later_copies(stored(hashed_lines(docs, min_chars), "lines"), "line-copies")
-
-    @F.pandas_udf("binary")
-    def bitmap(lines):
-        return lines.map(lambda x: packed(np.asarray(x)))
-
-    return (later.groupBy("doc_id", F.shiftright("place", 32).alias("_check"))
-            .agg(F.collect_list(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("lines"))
-            .select("doc_id", "_check", bitmap("lines").alias("dropped")))
+    """(doc_id, _check, marks): the compressed bitmap of the lines that a document loses, where it loses any."""
+    return bitmaps(later_copies(stored(hashed_lines(docs, min_chars), "lines"), "line-copies"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -121,7 +92,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
             yield pa.RecordBatch.from_arrays([*arrays, pa.array(counts[:, 0]), pa.array(counts[:, 1])],
                                              [*columns, "n_lines", "n_dropped"])
 
-    return found.select(*columns, "dropped").mapInArrow(cleaned, schema)
+    return found.select(*columns, "marks").mapInArrow(cleaned, schema)
 
 
 def line_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,7 +134,12 @@ def pack(docs: DataFrame, ranks: bytes, size: int = 2048, open_windows: int = 12
     return placed.where("sequence_id is not null").unionByName(rest).drop("neighbours")
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """All documents in sequences of 2048 tokens of the 50k byte-level vocabulary in the folder ``tokenizers``."""
+def vocabulary(tokenizers: str | None = None) -> bytes:
+    """The ranks of the 50k byte-level vocabulary in the folder ``tokenizers``, by default TOKENIZER_DIR."""
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
-        return pack(documents(spark, data_dir), ranks.read())
+        return ranks.read()
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sequences of 2048 tokens."""
+    return pack(documents(spark, data_dir), vocabulary())

@@ -9,6 +9,7 @@ copies; then all those that are still apart. Pairs inside a joined family are ne
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -246,21 +247,25 @@ class Join:
     def other_pairs(self, shared: DataFrame, joined: DataFrame) -> DataFrame:
         """Pairs of classes in components still apart that may link, other than those of :meth:`first_pairs`.
 
-        Two groups that share an element also share its first group. All groups with one first group
-        form a family, which is compared tile by tile inside tasks; only promising pairs come out.
+        Two groups that share an element also share its first group. All groups of like size with one
+        first group form a family, which is compared tile by tile inside tasks; only promising pairs come out.
         """
         named = joined.withColumnRenamed("node", "id")
-        members = self.classes.select("id", "group").join(named, "id", "left")
+        members = self.classes.select("id", "group", "n").join(named, "id", "left")
         members = stored(members.withColumn("component", F.coalesce("component", "id")), "members")
-        groups = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                              F.count("*").alias("size"))
+        groups = members.groupBy("group").agg(F.first("n").alias("n"), F.min("component").alias("low"),
+                                              F.max("component").alias("high"), F.count("*").alias("size"))
         several = groups.where("size > 1").select(F.col("group").alias("first"))
         heads = shared.join(several, "first").select("key", F.col("first").alias("group"), "first").distinct()
-        holders = shared.unionByName(heads).join(groups, "group")
-        apart = holders.groupBy("key").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most")
-        families = holders.join(apart.select("key"), "key").select(F.col("first").alias("family"), "group").distinct()
+        # Similar sets lie in the same band of sizes or in neighbouring ones, so each row enters two bands.
+        band = F.floor(F.log("n") / math.log(100 / self.percent) * 0.999)
+        holders = (shared.unionByName(heads).join(groups, "group")
+                   .withColumn("family", F.explode(F.array(F.xxhash64("first", band), F.xxhash64("first", band + 1)))))
+        apart = holders.groupBy("key", "family").agg(F.min("low").alias("least"), F.max("high").alias("most"))
+        apart = apart.where("least < most").select("key", "family")
+        families = holders.join(apart, ["key", "family"]).select("family", "group").distinct()
         alike = groups.where("low < high and size > 2").select(F.col("group").alias("family"), "group")
-        rows = families.unionByName(alike).distinct().join(members, "group").select("family", "id", "component")
+        rows = families.unionByName(alike).join(members, "group").select("family", "id", "component")
         rows = rows.join(self.classes.select("id", "n", "prefix"), "id")
         tiles = stored(rows.select("family", "n", "id", "component", "prefix").repartitionByRange("family", "n", "id")
                        .sortWithinPartitions("family", "n", "id").mapInArrow(family_tiles, TILE), "families")
