@@ -21,6 +21,7 @@ from talentlake.llm.components import components
 from talentlake.llm.firsts import later_copies
 from talentlake.llm.tables import documents, stored
 from talentlake.llm.texts import Hasher, lower_ascii, mixed, runs, slices
+from talentlake.operators.joins import join_dimension
 
 #: Size of the list of the most common n-grams. It only orders elements, so it never changes results.
 COMMON_NGRAMS = 1 << 18
@@ -116,7 +117,7 @@ def whole_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, 1), pa.array([grams.view(np.int64)], pa.list_(pa.int64()))], ["id", "grams"])
 
-    wanted = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
+    wanted = join_dimension(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), ids, "id", "left_semi")
     return wanted.mapInArrow(listed, "id long, grams array<long>")
 
 
