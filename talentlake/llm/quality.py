@@ -156,7 +156,7 @@ def cutoffs(good_scores: dict[object, dict[int, int]], false_rejections: float,
     found = {}
     for stratum, scores in good_scores.items():
         total, errors = sum(scores.values()), 0
-        for score in range(max(scores) + 1, 0, -1):
+        for score in range(max(max(scores), 0) + 1, 0, -1):
             errors += scores.get(score, 0)
             if rejection_bound(errors, total, risk / len(good_scores)) > false_rejections:
                 break
