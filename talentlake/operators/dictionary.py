@@ -28,7 +28,7 @@ MAX_KEYS = 2_000_000
 
 _WORD = "A-Za-z0-9_"
 def _automaton_udf(keys: list[str], spark):
-    """Vectorized UDF returning the keys found in each text.
+    """Vectorized UDF returning the keys found in each lower-case text.
 
     Everything it needs is defined inside, so executors can run it without
     importing this package; the automaton is built once per Arrow batch.
@@ -40,22 +40,18 @@ def _automaton_udf(keys: list[str], spark):
         import ahocorasick
 
         auto = ahocorasick.Automaton()
+        blank = {k for k in shipped.value if not k}
         for k in shipped.value:
-            auto.add_word(k, k)
+            if k:
+                auto.add_word(k, k)
         auto.make_automaton()
 
-        def lower_same_length(text: str) -> str:
-            low = text.lower()
-            if len(low) == len(text):
-                return low
-            return "".join(ch.lower() if len(ch.lower()) == 1 else ch for ch in text)
-
         out = []
         for t in texts:
             if not isinstance(t, str):
                 out.append([])
                 continue
-            out.append(sorted({v for _, v in auto.iter(lower_same_length(t))}))
+            out.append(sorted(blank | {v for _, v in auto.iter(t)}))
         return pd.Series(out)
 
     return matched
@@ -65,7 +61,7 @@ def collect_keys(keys: DataFrame, column: str, max_keys: int = MAX_KEYS) -> list
     """Distinct lower-case keys of a dimension, or None when it exceeds ``max_keys``."""
     rows = (
         keys.select(F.lower(F.col(column)).alias("k"))
-        .where(F.col("k").isNotNull() & (F.col("k") != ""))
+        .where(F.col("k").isNotNull())
         .distinct()
         .limit(max_keys + 1)
         .collect()
@@ -76,15 +72,15 @@ def collect_keys(keys: DataFrame, column: str, max_keys: int = MAX_KEYS) -> list
 
 
 def contained_keys(text: Column, keys: Sequence[str], spark=None) -> Column:
-    """Array of the (lower-case) keys that occur in lower(text); empty for null text."""
-    keys = sorted({k.lower() for k in keys if k})
+    """Array of the (lower-case) keys that occur in lower(text); a blank key occurs in every text."""
+    keys = sorted({k.lower() for k in keys if k is not None})
     if not keys:
         return F.array().cast("array<string>")
     if len(keys) <= INLINE_LIMIT or spark is None:
         lits = F.array(*[F.lit(k) for k in keys])
         bound = F.array(F.lower(F.coalesce(text, F.lit(""))))
         return F.transform(bound, lambda low: F.filter(lits, lambda k: low.contains(k)))[0]
-    return _automaton_udf(keys, spark)(text)
+    return _automaton_udf(keys, spark)(F.lower(F.coalesce(text, F.lit(""))))
 
 
 def word_boundary_pattern(key: Column) -> Column:

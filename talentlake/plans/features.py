@@ -235,7 +235,8 @@ def wide_features(base: DataFrame, cleaned: DataFrame) -> DataFrame:
             cond = low_td.contains(t) if cond is None else (cond | low_td.contains(t))
         cols.append(cond.cast("int").alias(f"has_{name}"))
     for skill in SKILL_FLAGS:
-        safe = "".join(ch if ch.isalnum() else "_" for ch in skill.lower()).strip("_")
+        words = skill.lower().replace("+", "p").replace("#", "sharp")
+        safe = "".join(ch if ch.isalnum() else "_" for ch in words).strip("_")
         cols.append(low_all.contains(skill.lower()).cast("int").alias(f"skill_{safe}"))
     cols += [loc.contains(c).cast("int").alias(f"city_{c}") for c in CITY_FLAGS]
     cols += [title.contains(t).cast("int").alias(f"title_{t}") for t in TITLE_FLAGS]
@@ -331,7 +332,7 @@ def years_from_title(title: Column, table=TITLE_YEARS, default: int = 2) -> Colu
     for word, years in table:
         cond = low.rlike(rf"\b{word}\b")
         expr = F.when(cond, years) if expr is None else expr.when(cond, years)
-    return F.when(stated != "", stated.cast("int")).otherwise(expr.otherwise(default))
+    return F.when(stated != "", stated.try_cast("int")).otherwise(expr.otherwise(default))
 
 
 # Experience phrases looked for in a description, first found wins.

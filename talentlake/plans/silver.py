@@ -174,10 +174,15 @@ def first_match_or_null(text: Column, pattern: str, group: int = 0) -> Column:
     return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, group))
 
 
+def ascii_bounded(pattern: str) -> str:
+    r"""``pattern`` with each ``\b`` at its ends as a bound of ASCII words: Java's own also counts accented letters."""
+    return "(?<![A-Za-z0-9_])" + pattern.removeprefix(r"\b").removesuffix(r"\b") + "(?![A-Za-z0-9_])"
+
+
 def education_level(text: Column) -> Column:
     low = F.lower(text)
     expr = None
-    for level, pattern in EDUCATION_LEVELS:
+    for level, pattern in ((level, ascii_bounded(pattern)) for level, pattern in EDUCATION_LEVELS):
         expr = F.when(low.rlike(pattern), level) if expr is None else expr.when(low.rlike(pattern), level)
     return expr.otherwise("Not Specified")
 
@@ -192,7 +197,7 @@ def parse_resumes(raw_resumes: DataFrame) -> DataFrame:
         first_match_or_null(text, EMAIL_PATTERN).alias("email"),
         first_match_or_null(text, PHONE_PATTERN).alias("phone"),
         education_level(text).alias("education_level"),
-        first_match_or_null(text, YEARS_PATTERN, 1).cast("int").alias("years_of_experience"),
+        first_match_or_null(text, YEARS_PATTERN, 1).try_cast("int").alias("years_of_experience"),
         F.regexp_replace(F.regexp_replace(text, r"[^A-Za-z0-9_\s.,\-]", ""), r"\s+", " ").alias("text_cleaned"),
         "file_name",
         "file_size",
