@@ -270,7 +270,11 @@ class Join:
         rows = rows.join(self.classes.select("id", "n", "prefix"), "id")
         tiles = stored(rows.select("family", "n", "id", "component", "prefix").repartitionByRange("family", "n", "id")
                        .sortWithinPartitions("family", "n", "id").mapInArrow(family_tiles, TILE), "families")
-        a, b = (tiles.select("family", *[F.col(c).alias(f"{c}_{s}") for c in tiles.columns[1:]]) for s in "ab")
+        columns = tiles.columns[1:]
+        alone = tiles.select("family", *[F.col(c).alias(f"{c}_{s}") for s in "ab" for c in columns])
+        large = join_dimension(tiles, tiles.groupBy("family").count().where("count > 1").select("family"), "family",
+                               "left_semi")
+        a, b = (large.select("family", *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab")
         percent = self.percent
 
         def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,8 +284,9 @@ class Join:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["a", "b"])
 
         sizes = enough(F.least("high_a", "high_b"), F.greatest("low_a", "low_b"), F.least("high_a", "high_b"), percent)
-        meet = (F.col("tile_a") <= F.col("tile_b")) & (sizes | (F.greatest("low_a", "low_b") <= F.least("high_a", "high_b")))
-        return a.join(b, "family").where(meet).mapInArrow(promising, "a long, b long").distinct()
+        meet = (F.col("tile_a") < F.col("tile_b")) & (sizes | (F.greatest("low_a", "low_b") <= F.least("high_a", "high_b")))
+        compared = [pairs.mapInArrow(promising, "a long, b long") for pairs in (alone, a.join(b, "family").where(meet))]
+        return compared[0].unionByName(compared[1]).distinct()
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
