@@ -204,35 +204,48 @@ def promising_pairs(a: Tile, b: Tile, percent: int) -> tuple[np.ndarray, np.ndar
 
 
 class Join:
-    """The stored steps of one similarity join."""
+    """The stored steps of one similarity join. Prefixes stay in one table and are moved only for classes that need them."""
 
     def __init__(self, docs: DataFrame, width: int, percent: int) -> None:
         self.docs, self.width, self.percent = docs, width, percent
-        sets = stored(prefixes(docs, width, percent), "sets")
+        sets = stored(prefixes(docs, width, percent).withColumn("begin", F.xxhash64("prefix")), "sets")
         full = sets.where("n > 0 and doc_id is not null")
         same = ["n", "check_a", "check_b"]
-        classes = full.join(full.groupBy(*same).agg(F.min("doc_id").alias("id")), same)
+        small = full.select("doc_id", "begin", *same)
+        classes = small.join(small.groupBy(*same).agg(F.min("doc_id").alias("id")), same)
         self.documents = sets.select("doc_id", "n")
         self.copies = classes.where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-        kept = classes.where("doc_id = id").select("id", "n", "prefix", F.xxhash64("prefix").alias("begin"))
+        kept = classes.where("doc_id = id").select("id", "n", "begin")
         groups = kept.groupBy("begin", "n").agg(F.min("id").alias("group"))
-        #: (id, n, group, prefix) of each class; a group is named by its smallest id.
-        self.classes = stored(kept.join(groups, ["begin", "n"]).drop("begin"), "classes")
+        #: (id, n, group) of each class; a group is named by its smallest id.
+        self.classes = stored(kept.join(groups, ["begin", "n"]).select("id", "n", "group"), "classes")
+        self.prefixes = full.select(F.col("doc_id").alias("id"), "n", "prefix")
+
+    def prefixes_of(self, ids: DataFrame) -> DataFrame:
+        """(id, n, prefix) of the classes whose ids are listed once each."""
+        return join_dimension(self.prefixes, ids, "id", "left_semi")
 
     def shared_elements(self) -> DataFrame:
         """(key, group, first): groups holding a prefix element that ``first``, a smaller group, holds too."""
-        held = self.classes.where("id = group").select(
+        held = self.prefixes_of(self.classes.where("id = group").select("id")).select(
             F.explode("prefix").alias("key"), F.col("id").alias("doc_id"), F.col("n").alias("place"))
         return later_copies(held, "shared").select("key", F.col("doc_id").alias("group"), "first")
 
+    def promising(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) of classes that may be similar by their sizes and, of those left, by their prefixes."""
+        for side in "ab":
+            pairs = pairs.join(self.classes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}")), side)
+        fit = enough(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), self.percent)
+        pairs = stored(pairs.where(fit).select("a", "b"), "sized-pairs")
+        begun = self.prefixes_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        for side in "ab":
+            pairs = pairs.join(begun.select(*[F.col(c).alias(new) for c, new in (
+                ("id", side), ("n", f"n_{side}"), ("prefix", f"prefix_{side}"))]), side)
+        return pairs.where(could_link(self.percent)).select("a", "b")
+
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of classes that are similar."""
-        for columns in (["n"], ["prefix"]):  # sizes rule most pairs out before any prefix is moved
-            for side in "ab":
-                pairs = pairs.join(self.classes.select(
-                    F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
-            pairs = pairs.where(enough(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), self.percent))
-        near = stored(pairs.where(could_link(self.percent)).select("a", "b").distinct(), "near-pairs")
+        near = stored(pairs.distinct(), "near-pairs")
         ids = stored(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-ids")
         sets = stored(whole_sets(self.docs, ids, self.width), "near-sets")
         for side in "ba":
@@ -266,8 +279,9 @@ class Join:
         apart = apart.where("least < most").select("key", "family")
         families = holders.join(apart, ["key", "family"]).select("family", "group").distinct()
         alike = groups.where("low < high and size > 2").select(F.col("group").alias("family"), "group")
-        rows = families.unionByName(alike).join(members, "group").select("family", "id", "component")
-        rows = rows.join(self.classes.select("id", "n", "prefix"), "id")
+        rows = stored(families.unionByName(alike).join(members, "group").select("family", "id", "component"),
+                      "family-members")
+        rows = rows.join(self.prefixes_of(rows.select("id").distinct()), "id")
         tiles = stored(rows.select("family", "n", "id", "component", "prefix").repartitionByRange("family", "n", "id")
                        .sortWithinPartitions("family", "n", "id").mapInArrow(family_tiles, TILE), "families")
         columns = tiles.columns[1:]
@@ -301,7 +315,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     join = Join(docs, width, percent)
     shared = join.shared_elements()
     first = stored(join.first_pairs(shared), "first-pairs")
-    links = join.links(first)
+    links = join.links(join.promising(first))
     others = join.links(join.other_pairs(shared, components(links)).join(first, ["a", "b"], "left_anti"))
     found = components(links.unionByName(others).unionByName(join.copies)).withColumnRenamed("node", "doc_id")
     return join.documents.join(found, "doc_id", "left").select(
