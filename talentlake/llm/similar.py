@@ -138,32 +138,8 @@ def could_link(percent: int) -> Column:
 
 
 TILE_ROWS, TILE_ELEMENTS = 512, 1 << 18
-TILE = "family long, tile long, low long, high long, rows binary, elements binary"
-
-
-def family_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather rows sorted by (family, n, id) into tiles of one family, bounded in rows and prefix elements."""
-    waiting: list[tuple] = []
-    size = 0
-
-    def tile() -> pa.RecordBatch:
-        families, n, ids, components, parts = zip(*waiting)
-        waiting.clear()
-        rows = np.array([ids, n, components, [len(p) for p in parts]], np.int64)
-        return pa.RecordBatch.from_pydict({
-            "family": [families[0]], "tile": [ids[0]], "low": [n[0]], "high": [n[-1]], "rows": [rows.tobytes()],
-            "elements": [np.concatenate(parts).astype(np.int64).tobytes()]})
-
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns[:4]), batch.column(4)):
-            row = (*row[:4], row[4].values.to_numpy())
-            if waiting and (waiting[0][0] != row[0] or len(waiting) == TILE_ROWS or size > TILE_ELEMENTS):
-                yield tile()
-                size = 0
-            waiting.append(row)
-            size += len(row[4])
-    if waiting:
-        yield tile()
+TILE = ("family long, tile long, low long, high long, rows binary, elements binary, "
+        "pairs array<struct<a: long, b: long>>")
 
 
 class Tile:
@@ -203,6 +179,46 @@ def promising_pairs(a: Tile, b: Tile, percent: int) -> tuple[np.ndarray, np.ndar
     return np.minimum(a.ids[i], b.ids[j]), np.maximum(a.ids[i], b.ids[j])
 
 
+def compared_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Gather rows sorted by (family, n, id) into tiles of one family and list each tile's promising pairs.
+
+    Tiles are bounded in rows and prefix elements. A tile keeps its own content only where its family
+    may have others: in this partition, or in the one before or after.
+    """
+    waiting: list[tuple] = []
+    size = 0
+    head = before = None
+
+    def tile(after: int | None) -> Iterator[pa.RecordBatch]:
+        families, n, ids, components, parts = zip(*waiting)
+        waiting.clear()
+        rows = np.array([ids, n, components, [len(p) for p in parts]], np.int64).tobytes()
+        elements = np.concatenate(parts).astype(np.int64).tobytes()
+        whole = families[0] not in (head, before, after) and after is not None
+        inside = Tile({"rows_a": rows, "elements_a": elements}, "a")
+        pairs = np.unique(np.stack(promising_pairs(inside, inside, percent)), axis=1)
+        if pairs.size or not whole:
+            found = pa.StructArray.from_arrays([pa.array(x) for x in pairs], ["a", "b"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([families[0]]), pa.array([ids[0]]), pa.array([n[0]]), pa.array([n[-1]]),
+                 pa.array([None if whole else rows], pa.binary()), pa.array([None if whole else elements], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found)],
+                ["family", "tile", "low", "high", "rows", "elements", "pairs"])
+
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns[:4]), batch.column(4)):
+            row = (*row[:4], row[4].values.to_numpy())
+            head = row[0] if head is None else head
+            if waiting and (waiting[0][0] != row[0] or len(waiting) == TILE_ROWS or size > TILE_ELEMENTS):
+                family = waiting[0][0]
+                yield from tile(row[0])
+                before, size = family, 0
+            waiting.append(row)
+            size += len(row[4])
+    if waiting:
+        yield from tile(None)
+
+
 class Join:
     """The stored steps of one similarity join. Prefixes stay in one table and are moved only for classes that need them."""
 
@@ -282,14 +298,15 @@ class Join:
         rows = stored(families.unionByName(alike).join(members, "group").select("family", "id", "component"),
                       "family-members")
         rows = rows.join(self.prefixes_of(rows.select("id").distinct()), "id")
+        percent = self.percent
         tiles = stored(rows.select("family", "n", "id", "component", "prefix").repartitionByRange("family", "n", "id")
-                       .sortWithinPartitions("family", "n", "id").mapInArrow(family_tiles, TILE), "families")
-        columns = tiles.columns[1:]
-        alone = tiles.select("family", *[F.col(c).alias(f"{c}_{s}") for s in "ab" for c in columns])
-        large = join_dimension(tiles, tiles.groupBy("family").count().where("count > 1").select("family"), "family",
+                       .sortWithinPartitions("family", "n", "id")
+                       .mapInArrow(lambda batches: compared_tiles(batches, percent), TILE), "families")
+        inside = tiles.select(F.explode("pairs").alias("pair")).select("pair.*")
+        kept = tiles.where("rows is not null").drop("pairs")
+        large = join_dimension(kept, kept.groupBy("family").count().where("count > 1").select("family"), "family",
                                "left_semi")
-        a, b = (large.select("family", *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab")
-        percent = self.percent
+        a, b = (large.select("family", *[F.col(c).alias(f"{c}_{s}") for c in kept.columns[1:]]) for s in "ab")
 
         def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -299,8 +316,7 @@ class Join:
 
         sizes = enough(F.least("high_a", "high_b"), F.greatest("low_a", "low_b"), F.least("high_a", "high_b"), percent)
         meet = (F.col("tile_a") < F.col("tile_b")) & (sizes | (F.greatest("low_a", "low_b") <= F.least("high_a", "high_b")))
-        compared = [pairs.mapInArrow(promising, "a long, b long") for pairs in (alone, a.join(b, "family").where(meet))]
-        return compared[0].unionByName(compared[1]).distinct()
+        return inside.unionByName(a.join(b, "family").where(meet).mapInArrow(promising, "a long, b long")).distinct()
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
