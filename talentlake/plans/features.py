@@ -172,22 +172,22 @@ def posting_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     return base_features(silver.clean_jobs(raw, as_of), skills)
 
 
-# Keyword groups of the wide feature set: has_<name> = 1 when any term occurs in lower(title + description).
-KEYWORD_GROUPS: tuple[tuple[str, tuple[str, ...]], ...] = (
-    ("python", ("python",)),
-    ("java", ("java",)),
-    ("javascript", ("javascript", "js", "node")),
-    ("sql", ("sql", "database")),
-    ("cloud", ("aws", "gcp", "azure", "cloud")),
-    ("ml", ("machine learning", "ml", "ai", "deep learning")),
-    ("devops", ("devops", "kubernetes", "docker")),
-    ("frontend", ("react", "angular", "vue", "frontend")),
-    ("backend", ("backend", "api", "rest")),
-    ("data", ("data", "analytics", "bi")),
-    ("leadership", ("lead", "manager", "director", "principal")),
-    ("startup", ("startup", "scale-up")),
-    ("enterprise", ("enterprise", "fortune", "large")),
-)
+# What a posting says about the job beyond its skills, each a pattern over the lower-case title and description.
+POSTING_SIGNALS: dict[str, str] = {
+    "hybrid_work": r"\bhybrid\b",
+    "relocation": r"\brelocat",
+    "visa_support": r"\bvisas?\b",
+    "travel": r"\btravel",
+    "on_call": r"\bon[- ]call\b",
+    "bonus": r"\bbonus",
+    "equity": r"\b(equity|stock options?)\b",
+    "degree_asked": r"\bdegree\b",
+    "certificate_asked": r"\bcertifi",
+    "mentoring": r"\bmentor",
+    "client_contact": r"\b(clients?|customers?)\b",
+    "team_work": r"\bteams?\b",
+    "deadlines": r"\bdeadlines?\b",
+}
 CITY_FLAGS = ("bangalore", "bengaluru", "mumbai", "delhi", "hyderabad", "pune", "chennai")
 TITLE_FLAGS = ("senior", "junior", "lead", "manager", "intern")
 
@@ -229,11 +229,7 @@ def wide_features(base: DataFrame, cleaned: DataFrame) -> DataFrame:
         F.length("location_standardized").alias("location_length"),
         (F.col("skill_count") / (F.size(_words(low_all)) + 1)).alias("skill_density"),
     ]
-    for name, terms in KEYWORD_GROUPS:
-        cond = None
-        for t in terms:
-            cond = low_td.contains(t) if cond is None else (cond | low_td.contains(t))
-        cols.append(cond.cast("int").alias(f"has_{name}"))
+    cols += [low_td.rlike(pattern).cast("int").alias(f"has_{name}") for name, pattern in POSTING_SIGNALS.items()]
     for skill in SKILL_FLAGS:
         words = skill.lower().replace("+", "p").replace("#", "sharp")
         safe = "".join(ch if ch.isalnum() else "_" for ch in words).strip("_")

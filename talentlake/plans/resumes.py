@@ -217,9 +217,9 @@ def role_scores(user: Column, text: Column, profiles: list, synonyms: dict = dim
     return bind(F.lower(F.coalesce(text, F.lit(""))), score)
 
 
-def _user_skills(spark, data_dir, as_of=None):
-    """Parsed resumes with their normalised extracted skills as an array (one row per resume)."""
-    parsed = _parsed_with_text(spark, data_dir)
+def _user_skills(spark, data_dir, as_of=None, texts=None):
+    """Parsed resumes, or those in ``texts``, with their normalised skills as an array (one row per resume)."""
+    parsed = _parsed_with_text(spark, data_dir) if texts is None else texts
     taxonomy = _taxonomy(spark, data_dir, as_of)
     keys = collect_keys(taxonomy, "key")
     found = matched_keys(F.col("raw_text"), keys, spark)

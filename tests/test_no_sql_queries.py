@@ -112,11 +112,42 @@ def test_ats_score_against_brute_force(spark):
     row = resume_reports.ats_scores(users, "j1", reqs).first()
     # brute force: python, sql exact; js via its synonym group (javascript); java: substring of javascript
     assert row.keyword_match == 100.0
-    assert row.has_standard_sections and row.contact_complete
-    low = RESUME.lower()
-    density = sum(low.count(r) for r in reqs) / len(reqs)
-    assert abs(row.keyword_density - density) < 1e-9
-    assert 0 <= row.ats_score <= 100
+    assert row.parts == ["work", "education", "skills"] and row.contact_complete
+    # Both statements name a result; only the length (under 150 words) is missing.
+    assert (row.statements, row.results, row.word_count) == (2, 2, len(RESUME.split()))
+    assert (row.ats_score, row.rating) == (95, "strong")
+
+
+def test_resumes_of_any_length_are_scored(spark):
+    # Texts are made up for the test.
+    texts = [("short", "python"), ("empty", ""), ("long", RESUME + "- Shipped 3 tools\n" * 5000)]
+    users = spark.createDataFrame([(i, t, ["python"] if "ython" in t else []) for i, t in texts],
+                                  "resume_id string, raw_text string, skills array<string>")
+    got = {r.resume_id: r for r in resume_reports.ats_scores(users, "j1", ["python", "kafka"]).collect()}
+    assert got["short"].ats_score == 30 and got["empty"].ats_score == 0
+    assert got["long"].results == 5002 and got["long"].ats_score == 65
+
+
+def test_experience_from_statements_and_periods(spark):
+    texts = {"10 yrs of hands-on experience, 3 years experience in SQL": (10, "explicit"),
+             "Experience: 4+ years": (4, "explicit"), "99 years of experience": (0, "none"),
+             "Clerk 2010 - 2014\nCook Jan 2020 to present": (5, "date_ranges"), "2014 - 2010": (0, "none"), "": (0, "none")}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    years, source = resume_reports.experience_years(F.col("t"), dt.datetime(2026, 1, 1))
+    assert {r.t: (r.y, r.s) for r in df.select("t", years.alias("y"), source.alias("s")).collect()} == texts
+
+
+def test_certificate_scores_follow_the_evidence(spark):
+    # Certificates are made up for the test.
+    certs = spark.createDataFrame(
+        [(1, "r1", "resume", "Python Basics", "Acme", 2020, "V-1", "https://acme.example/1"),
+         (2, "r1", "resume", "Python Basics", "acme ", 2030, "V-2", "https://acme.example/2"),
+         (3, "r2", "profile", None, None, None, None, None)],
+        "cert_id long, resume_id string, listed_on string, name string, issuer string, year int, verification_id string, url string")
+    skills = spark.createDataFrame([("r1", "Python")], "resume_id string, skill_name string")
+    got = {r.cert_id: (r.score, r.status) for r in
+           resume_reports.score_certificates(certs, skills, dt.datetime(2026, 1, 1)).collect()}
+    assert got == {1: (0.9375, "supported"), 2: (0.4688, "plausible"), 3: (0.0, "unsupported")}
 
 
 def test_cleaning_recommendations_follow_the_reports(spark, sf001):
