@@ -25,6 +25,8 @@ from talentlake.llm.tables import documents, stored
 
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Text that the vocabulary knows as one token outside its merges; its id follows the last rank.
+WHOLE_TOKEN = "<|endoftext|>"
 END_ID = 1
 NEIGHBOURS = 64
 
@@ -34,8 +36,9 @@ def encoding(ranks: bytes):
     import tiktoken
 
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+    merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges,
+                             special_tokens={WHOLE_TOKEN: max(merges.values()) + 1})
 
 
 class Windows:
@@ -110,7 +113,7 @@ def pack(docs: DataFrame, ranks: bytes, size: int = 2048, open_windows: int = 12
                               + [("ids", pa.list_(pa.int32()))] * with_ids
                               + [("sequence_id", pa.int64()), ("offset", pa.int64())])
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = np.append(coder.encode_to_numpy(text.as_py() or ""), END_ID).astype("<u4")
+                ids = np.append(coder.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
                 for start in range(0, len(ids), size):
                     part = ids[start:start + size]
                     windows.place((doc_id.as_py(), start, len(part), zlib.crc32(part.tobytes()), len(ids))

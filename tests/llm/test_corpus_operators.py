@@ -84,8 +84,8 @@ def test_rank_file_gives_the_ids_of_the_full_tokenizer(docs):
     tokenizers = pytest.importorskip("tokenizers")
     full = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     coder = packing.encoding(packing.vocabulary())
-    for text in [t for _, t in TEXTS if t] + ["it's  two\n\n spaces ", "naïve 12345 !?"]:
-        assert coder.encode_ordinary(text) == full.encode(text, add_special_tokens=False).ids
+    for text in [t for _, t in TEXTS if t] + ["it's  two\n\n spaces ", "naïve 12345 !?", "end <|endoftext|>\n<|endoftext|>"]:
+        assert coder.encode(text, allowed_special="all") == full.encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_cover_the_original_bytes_and_decode_to_the_text(docs, no_docs):
