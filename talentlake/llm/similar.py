@@ -253,20 +253,23 @@ class Join:
             pairs = pairs.join(self.classes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}")), side)
         fit = enough(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), self.percent)
         pairs = stored(pairs.where(fit).select("a", "b"), "sized-pairs")
-        begun = self.prefixes_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-        for side in "ab":
-            pairs = pairs.join(begun.select(*[F.col(c).alias(new) for c, new in (
-                ("id", side), ("n", f"n_{side}"), ("prefix", f"prefix_{side}"))]), side)
-        return pairs.where(could_link(self.percent)).select("a", "b")
+        begun = pairs
+        # The smaller ids recur in many pairs, so they come last: each of their prefixes then moves once.
+        for side in "ba":
+            begun = begun.join(self.prefixes_of(pairs.select(F.col(side).alias("id")).distinct()).select(
+                *[F.col(c).alias(new) for c, new in (("id", side), ("n", f"n_{side}"), ("prefix", f"prefix_{side}"))]), side)
+        return begun.where(could_link(self.percent)).select("a", "b")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of classes that are similar."""
         near = stored(pairs.distinct(), "near-pairs")
         ids = stored(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-ids")
         sets = stored(whole_sets(self.docs, ids, self.width), "near-sets")
+        both = near
         for side in "ba":
-            near = near.join(sets.select(F.col("id").alias(side), F.col("grams").alias(f"grams_{side}")), side)
-        return stored(near.where(enough(F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a"),
+            of_side = sets.select(F.col("id").alias(side), F.col("grams").alias(f"grams_{side}"))
+            both = both.join(join_dimension(of_side, near.select(side).distinct(), side, "left_semi"), side)
+        return stored(both.where(enough(F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a"),
                                         F.size("grams_b"), self.percent)).select("a", "b"), "near-links")
 
     def first_pairs(self, shared: DataFrame) -> DataFrame:
@@ -287,12 +290,15 @@ class Join:
                                               F.max("component").alias("high"), F.count("*").alias("size"))
         several = groups.where("size > 1").select(F.col("group").alias("first"))
         heads = shared.join(several, "first").select("key", F.col("first").alias("group"), "first").distinct()
-        # Similar sets lie in the same band of sizes or in neighbouring ones, so each row enters two bands.
+        # Similar sets lie in the same band of sizes or in neighbouring ones, so each row enters its own band's
+        # family and the next one's. A family without rows of its own band repeats the one before it.
         band = F.floor(F.log("n") / math.log(100 / self.percent) * 0.999)
         holders = (shared.unionByName(heads).join(groups, "group")
-                   .withColumn("family", F.explode(F.array(F.xxhash64("first", band), F.xxhash64("first", band + 1)))))
-        apart = holders.groupBy("key", "family").agg(F.min("low").alias("least"), F.max("high").alias("most"))
-        apart = apart.where("least < most").select("key", "family")
+                   .select("*", F.posexplode(F.array(F.xxhash64("first", band), F.xxhash64("first", band + 1)))
+                           .alias("step", "family")))
+        apart = holders.groupBy("key", "family").agg(F.min("low").alias("least"), F.max("high").alias("most"),
+                                                     F.min("step").alias("step"))
+        apart = apart.where("least < most and step = 0").select("key", "family")
         families = holders.join(apart, ["key", "family"]).select("family", "group").distinct()
         alike = groups.where("low < high and size > 2").select(F.col("group").alias("family"), "group")
         rows = stored(families.unionByName(alike).join(members, "group").select("family", "id", "component"),
