@@ -14,6 +14,7 @@ from talentlake.operators.joins import join_dimension
 from talentlake.plans import silver
 from talentlake.session import checkpoint_root
 from talentlake.sources import landing
+from talentlake.sources.sinks import TableStore, written
 from talentlake.tables import as_of_column
 
 
@@ -181,9 +182,10 @@ def frequency_of_skills(raw_jobs: DataFrame) -> DataFrame:
     )
 
 
-def skill_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold skill frequency over the raw postings."""
-    return frequency_of_skills(landing.land_job_documents(spark, data_dir))
+def skill_frequency(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Upsert the skill frequencies of the raw postings into the gold table and return it."""
+    rows = frequency_of_skills(landing.land_job_documents(spark, data_dir))
+    return written(spark, "skill_frequency", rows, store, keys=["skill_name"])
 
 
 def role_skill_cooccurrence(raw_jobs: DataFrame, rules=dims.MATRIX_ROLE_RULES) -> DataFrame:
@@ -197,9 +199,10 @@ def role_skill_cooccurrence(raw_jobs: DataFrame, rules=dims.MATRIX_ROLE_RULES) -
     )
 
 
-def role_skill_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold role-by-skill co-occurrence matrix."""
-    return role_skill_cooccurrence(landing.land_job_documents(spark, data_dir))
+def role_skill_matrix(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Write the gold role-by-skill co-occurrence matrix and return it."""
+    rows = role_skill_cooccurrence(landing.land_job_documents(spark, data_dir))
+    return written(spark, "role_skill_matrix", rows, store)
 
 
 # ---------------------------------------------------------------- the same queries in DuckDB SQL, used as checks

@@ -17,7 +17,9 @@ from talentlake.functions.rules import first_match
 from talentlake.functions.text import contains_ci, ws_trim
 from talentlake.operators.dictionary import contained_keys
 from talentlake.operators.topk import top_k
+from talentlake.session import scratch_path
 from talentlake.sources import landing
+from talentlake.sources.sinks import TableStore, written
 from talentlake.streaming import live
 from talentlake.tables import as_of_column, latest_time, read_table
 
@@ -82,11 +84,13 @@ def skill_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.counters_from_hours(live.hour_counts(distinct_polls(spark, data_dir), lower=False))
 
 
-def live_retention_cleanup(spark: SparkSession, data_dir: str, as_of=None, keep_days: int = 30) -> DataFrame:
-    """Live postings kept by the 30-day retention (the rewrite drops the rest)."""
+def live_retention_cleanup(spark: SparkSession, data_dir: str, as_of=None, keep_days: int = 30,
+                           store: TableStore | None = None) -> DataFrame:
+    """Rewrite the live postings and the stage records without expired rows; returns the postings kept."""
     as_of = _as_of(spark, data_dir, as_of)
-    return merged_live_postings(spark, data_dir).where(F.col("ingested_at") >= _since(as_of, days=keep_days)).select(
-        "source", "source_id", "ingested_at")
+    kept = merged_live_postings(spark, data_dir).where(F.col("ingested_at") >= _since(as_of, days=keep_days))
+    written(spark, "stage_runs", retained_stage_runs(spark, data_dir, as_of), store)
+    return written(spark, "live_jobs", kept, store).select("source", "source_id", "ingested_at")
 
 
 def retained_stage_runs(spark: SparkSession, data_dir: str, as_of=None, keep_failed_days: int = 7) -> DataFrame:
@@ -173,8 +177,21 @@ def _active_week(spark, data_dir, as_of):
         F.col("is_active") & (F.col("ingested_at") >= _since(as_of, days=7)))
 
 
-def top_hiring_companies(spark: SparkSession, data_dir: str, as_of=None, n: int = 10) -> DataFrame:
-    """Top locations and companies by active live postings over the last seven days."""
+def top_hiring_companies(spark: SparkSession, data_dir: str, as_of=None, n: int = 10,
+                         store: TableStore | None = None) -> DataFrame:
+    """Top locations and companies by active live postings over the last seven days.
+
+    The dashboard reads a table that is computed once per hour of ``as_of``; later calls return it.
+    """
+    as_of = _as_of(spark, data_dir, as_of)
+    store = store or TableStore(spark, scratch_path(spark, "dashboard"))
+    hour = spark.range(1).select(F.unix_seconds(as_of_column(as_of))).first()[0] // 3600
+    name = f"top_{n}_hiring_companies"
+    store.replace(name, hiring_ranks(spark, data_dir, as_of, n), version=hour)
+    return store.read(name, hour)
+
+
+def hiring_ranks(spark: SparkSession, data_dir: str, as_of, n: int) -> DataFrame:
     week = _active_week(spark, data_dir, as_of)
     out = None
     for dim in ("location", "company"):
@@ -192,10 +209,10 @@ def recent_salary_insight(spark: SparkSession, data_dir: str, as_of=None) -> Dat
                     F.count(F.lit(1)).alias("postings"))
 
 
-def live_jobs_weekly_load(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Active live postings of the last seven days in the warehouse's live postings shape."""
+def live_jobs_weekly_load(spark: SparkSession, data_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
+    """Load the active live postings of the last seven days into the warehouse's live postings table."""
     week = _active_week(spark, data_dir, as_of)
-    return week.select(
+    return written(spark, "raw_jobs_live", week.select(
         F.concat_ws(":", "source", "source_id").alias("job_id"),
         F.col("source_id").alias("external_id"), "source", "title", "company", "location", "description",
         F.coalesce(F.array_join("skills", ", "), F.lit("")).alias("requirements"),
@@ -206,16 +223,16 @@ def live_jobs_weekly_load(spark: SparkSession, data_dir: str, as_of=None) -> Dat
         "posted_date", F.col("ingested_at").alias("scraped_at"), "url",
         F.coalesce("job_type", F.lit("full_time")).alias("job_type"),
         F.coalesce("experience_required", F.lit("")).alias("experience_level"),
-    )
+    ), store)
 
 
-def live_skills_weekly_load(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Live skill counters seen in the last seven days with a rule-based category."""
+def live_skills_weekly_load(spark: SparkSession, data_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
+    """Load the live skill counters seen in the last seven days, with a rule-based category, into the warehouse."""
     as_of = _as_of(spark, data_dir, as_of)
     counters = skill_counters(spark, data_dir).where(F.col("last_seen") >= _since(as_of, days=7))
-    return counters.select(
+    return written(spark, "raw_skills_live", counters.select(
         "skill_name", first_match(F.col("skill_name"), dims.LIVE_SKILL_CATEGORY_RULES, "Other").alias("skill_category"),
-        "demand_count", "total_mentions", "last_seen", "is_trending")
+        "demand_count", "total_mentions", "last_seen", "is_trending"), store)
 
 
 def blended_feed(live_posts: DataFrame, raw_jobs: DataFrame, role: str, n: int) -> DataFrame:

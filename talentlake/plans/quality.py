@@ -6,14 +6,19 @@ Every report is one aggregate pass over its table (counts built with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from talentlake.functions.dims import SKILL_DICTIONARY
 from talentlake.functions.text import is_blank, ws_trim
 from talentlake.operators import quantiles
 from talentlake.plans.salaries import ROLE_CATEGORY_SQL, with_role_category
+from talentlake.session import scratch_path
 from talentlake.sources import landing
+from talentlake.sources.sinks import TableStore, written
 from talentlake.tables import read_table
 
 _JOB_TEXT_FIELDS = ("title", "company", "location", "description", "requirements", "category")
@@ -193,10 +198,12 @@ def validate_training(raw: DataFrame, label_col: str = "role_category") -> DataF
 
 
 def training_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class balance check of the salary-valid postings labelled by role category."""
+    """Class balance of the salary-valid postings labelled by role category; fails with fewer than two labels."""
     raw = landing.land_job_documents(spark, data_dir).where(
         (F.col("salary_min") > 0) & (F.col("salary_max") > 0) & (F.col("salary_min") <= F.col("salary_max")))
-    return validate_training(with_role_category(raw))
+    report = written(spark, "training_validation", validate_training(with_role_category(raw)))
+    require_labels(report)
+    return report
 
 
 def require_labels(report: DataFrame, minimum: int = 2) -> None:
@@ -238,13 +245,18 @@ def compare_counts(pairs) -> DataFrame:
                           .otherwise("ok"))
 
 
-def load_count_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Source vs loaded row counts of the three raw tables; 'failed' when a non-empty source loaded nothing."""
-    return compare_counts([
-        ("raw_jobs", read_table(spark, data_dir, "job_docs"), landing.land_job_documents(spark, data_dir)),
-        ("raw_skills", read_table(spark, data_dir, "skill_docs"), landing.land_skill_documents(spark, data_dir)),
-        ("raw_resumes", read_table(spark, data_dir, "resume_uploads"), landing.land_resume_documents(spark, data_dir)),
-    ])
+def load_count_validation(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                          dictionary: Sequence[str] = SKILL_DICTIONARY) -> DataFrame:
+    """Load the three raw tables and compare the rows of each source with those of the written table.
+
+    A table is 'failed' when its source has rows and nothing was loaded.
+    """
+    store = store or TableStore(spark, scratch_path(spark, "load"))
+    return compare_counts([(name, read_table(spark, data_dir, source), written(spark, name, rows, store))
+                           for name, source, rows in (
+        ("raw_jobs", "job_docs", landing.land_job_documents(spark, data_dir, dictionary)),
+        ("raw_skills", "skill_docs", landing.land_skill_documents(spark, data_dir)),
+        ("raw_resumes", "resume_uploads", landing.land_resume_documents(spark, data_dir)))])
 
 
 def require_loaded(validation: DataFrame) -> None:

@@ -13,6 +13,7 @@ from talentlake.functions.text import contains_ci, is_blank
 from talentlake.operators import quantiles
 from talentlake.operators.dedupe import newest_per_key
 from talentlake.sources import landing
+from talentlake.sources.sinks import TableStore, written
 
 DEFAULT_ROLE = "Data Engineer"
 DEFAULT_COMPANY = "Kestrel"
@@ -88,9 +89,9 @@ def impute_salaries(raw: DataFrame) -> DataFrame:
     )
 
 
-def salary_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw postings with missing or zero salaries filled from role / global medians."""
-    out = impute_salaries(landing.land_job_documents(spark, data_dir))
+def salary_imputation(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rewrite the raw postings with missing or zero salaries filled from role / global medians."""
+    out = written(spark, "raw_jobs", impute_salaries(landing.land_job_documents(spark, data_dir)), store)
     return out.select("job_id", "title", "role_category", "salary_min", "salary_max", "imputed")
 
 
@@ -99,10 +100,14 @@ def dedupe_newest(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest_per_key(raw, keys, ["scraped_at", "job_id"])
 
 
-def dedupe_postings(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("external_id",)) -> DataFrame:
-    """Keep the newest raw posting per key (default: the board's posting id, which repeats on re-collection)."""
+def dedupe_postings(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("external_id",),
+                    store: TableStore | None = None) -> DataFrame:
+    """Rewrite the raw postings with the newest one per key.
+
+    The default key is the board's posting id, which repeats on re-collection.
+    """
     raw = landing.land_job_documents(spark, data_dir)
-    out = dedupe_newest(raw, list(keys))
+    out = written(spark, "raw_jobs", dedupe_newest(raw, list(keys)), store)
     first = ["job_id", "external_id", "title", "scraped_at"]
     return out.select(*first, *[c for c in raw.columns if c not in first])
 
@@ -138,9 +143,9 @@ def clean_postings(raw: DataFrame) -> DataFrame:
     return with_role_category(deduped)
 
 
-def clean_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordered cleaning of raw postings."""
-    out = clean_postings(landing.land_job_documents(spark, data_dir))
+def clean_all_jobs(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rewrite the raw postings after the ordered cleaning."""
+    out = written(spark, "raw_jobs", clean_postings(landing.land_job_documents(spark, data_dir)), store)
     return out.select("job_id", "title", "requirements", "salary_min", "salary_max", "role_category")
 
 

@@ -18,7 +18,6 @@ from talentlake.plans import gold, quality, silver
 from talentlake.session import scratch_path
 from talentlake.sources import landing
 from talentlake.sources.sinks import TableStore
-from talentlake.tables import read_table
 
 RAW_TABLES = ("raw_jobs", "raw_skills", "raw_resumes")
 
@@ -75,16 +74,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, store: TableStore, as_of=N
     """Land → validate → silver → gold; returns (table_name, row_count) of every written table."""
     if as_of is None:
         as_of = landing.default_as_of(spark, data_dir)
-    store.replace("raw_jobs", landing.land_job_documents(spark, data_dir, dictionary))
-    store.replace("raw_skills", landing.land_skill_documents(spark, data_dir))
-    store.replace("raw_resumes", landing.land_resume_documents(spark, data_dir))
-    validation = quality.compare_counts([
-        ("raw_jobs", read_table(spark, data_dir, "job_docs"), store.read("raw_jobs")),
-        ("raw_skills", read_table(spark, data_dir, "skill_docs"), store.read("raw_skills")),
-        ("raw_resumes", read_table(spark, data_dir, "resume_uploads"), store.read("raw_resumes")),
-    ])
     try:
-        quality.require_loaded(validation)
+        quality.require_loaded(quality.load_count_validation(spark, data_dir, store, dictionary))
     except RuntimeError as exc:
         raise LoadValidationError(str(exc)) from exc
     store.replace("jobs_cleaned", silver.clean_jobs(store.read("raw_jobs"), as_of))

@@ -58,8 +58,9 @@ def requirements_of(text: Column, dictionary: Sequence[str]) -> Column:
 
 
 def not_null_key(c: Column, name: str) -> Column:
-    """Fail the job if a declared non-null key is null."""
-    return F.when(c.isNull(), F.raise_error(F.lit(f"{name} must not be null")).cast("string")).otherwise(c)
+    """The key, declared non-null; a null one fails the job."""
+    known = F.when(c.isNull(), F.raise_error(F.lit(f"{name} must not be null")).cast("string")).otherwise(c)
+    return F.coalesce(known, F.lit(""))
 
 
 def flatten_job_documents(docs: DataFrame, dictionary: Sequence[str] = SKILL_DICTIONARY) -> DataFrame:

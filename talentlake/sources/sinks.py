@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentlake.session import scratch_path
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -114,9 +116,24 @@ class TableStore:
         return self.spark.read.parquet(*paths).select(*schema.fieldNames())
 
 
+def written(spark: SparkSession, name: str, df: DataFrame, store: TableStore | None = None,
+            keys: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as table ``name`` and return the table as it then is.
+
+    All contents are replaced or, where ``keys`` are given, only the rows of the keys in ``df``.
+    Without a ``store`` the table gets a fresh folder below the shared checkpoint folder.
+    """
+    store = store or TableStore(spark, scratch_path(spark, name))
+    if keys:
+        store.upsert(name, df, keys)
+    else:
+        store.replace(name, df)
+    return store.read(name)
+
+
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a CSV folder with a header row. The folder must not exist yet."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    """Write ``df`` as a CSV folder with a header row and doubled quotes. The folder must not exist yet."""
+    df.write.mode("errorifexists").options(header=True, escape='"').csv(path)
     return path
 
 

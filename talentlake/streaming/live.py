@@ -2,10 +2,10 @@
 
 Every job reads the landing folder as a file stream with a declared schema and
 hands each micro-batch to ``foreachBatch``, which merges it into a versioned
-table (see ``sources.sinks.TableStore``) whose version number is
+table (see ``sources.sinks.TableStore``). Counting tables number their versions
 ``batch_id + 1``: a batch replayed after a restart finds its version committed
 and does nothing, so the checkpoint plus the version guard give exactly-once
-results.
+results. Keep such a table with the checkpoint that filled it.
 
 Polls may land in any order of ``ingested_at`` and every one of them counts,
 so no watermark drops rows by default. The keyed merge needs no deduplication
@@ -36,7 +36,7 @@ from talentlake.functions.text import ws_trim
 from talentlake.operators.dedupe import newest_per_key
 from talentlake.session import checkpoint_root, prepare
 from talentlake.sources.schemas import LIVE_POSTING_SCHEMA
-from talentlake.sources.sinks import TableStore
+from talentlake.sources.sinks import TableStore, written
 
 KEY = ["source", "source_id"]
 POLL = ["source", "source_id", "ingested_at"]
@@ -106,13 +106,14 @@ def latest_polls(polls: DataFrame) -> DataFrame:
 
 
 def merge_batch(store: TableStore, table: str, batch: DataFrame, batch_id: int) -> None:
-    version = batch_id + 1
-    if version in store.versions(table):
-        return
+    """Merge the batch into the table. A replayed batch changes nothing, so any checkpoint may feed any table."""
     latest = latest_polls(batch)
     if store.exists(table):
-        latest = latest_polls(store.read(table).unionByName(latest))
-    store.replace(table, latest, version)
+        stored = store.read(table)
+        if latest.join(stored.select(POLL), POLL, "left_anti").isEmpty():
+            return
+        latest = latest_polls(stored.unionByName(latest))
+    store.replace(table, latest)
 
 
 def run_live_jobs_merge(spark: SparkSession, landing: str, run: LiveRun, max_files_per_trigger: int | None = None,
@@ -180,7 +181,8 @@ def counters_from_hours(hours: DataFrame, trending_above: int = 5) -> DataFrame:
 def live_skill_counters_table(spark: SparkSession, landing: str, run: LiveRun | None = None, **kw) -> DataFrame:
     run = run or LiveRun.create(spark)
     run_skill_hours(spark, landing, run, lower=False, **kw)
-    return counters_from_hours(_read(spark, run, "skill_hours", lambda p: hour_counts(p, False)))
+    counters = counters_from_hours(_read(spark, run, "skill_hours", lambda p: hour_counts(p, False)))
+    return written(spark, "live_skills", counters, run.store, keys=["skill_name"])
 
 
 def hourly_counts_from_hours(hours: DataFrame) -> DataFrame:
