@@ -288,8 +288,12 @@ class Join:
         members = stored(members.withColumn("component", F.coalesce("component", "id")), "members")
         groups = members.groupBy("group").agg(F.first("n").alias("n"), F.min("component").alias("low"),
                                               F.max("component").alias("high"), F.count("*").alias("size"))
-        several = groups.where("size > 1").select(F.col("group").alias("first"))
-        heads = shared.join(several, "first").select("key", F.col("first").alias("group"), "first").distinct()
+        # A first group has met only the smallest class of each other group, so it enters its own family
+        # where either of the two has more classes.
+        several = stored(groups.where("size > 1").select("group"), "large-groups")
+        met = [join_dimension(shared, several.select(F.col("group").alias(side)), side, "left_semi").select("key", "first")
+               for side in ("first", "group")]
+        heads = met[0].unionByName(met[1]).distinct().select("key", F.col("first").alias("group"), "first")
         # Similar sets lie in the same band of sizes or in neighbouring ones, so each row enters its own band's
         # family and the next one's. A family without rows of its own band repeats the one before it.
         band = F.floor(F.log("n") / math.log(100 / self.percent) * 0.999)

@@ -146,6 +146,19 @@ def test_similar_documents_equal_all_pairs(spark, docs, no_docs):
     assert similar.similar_documents(no_docs).count() == 0
 
 
+def test_documents_link_to_every_member_of_a_group_with_equal_prefixes(spark):
+    rows = []
+    for k in range(60):  # the first text is like the third only, and the last two mostly have equal prefixes
+        words = [f"m{k}w{i}" for i in range(26)]
+        rows += [(3 * k, " ".join(words)), (3 * k + 1, " ".join(words[:22] + ["x"])), (3 * k + 2, " ".join(words[:23]))]
+    # Members of one family lie in different partitions, where their common runs do not count as frequent.
+    rows.sort(key=lambda row: row[0] % 3)
+    for turned in (rows, [(179 - i, text) for i, text in rows]):
+        sets, links = jaccard_links(turned, 4, 85)
+        found = similar.similar_documents(spark.createDataFrame(turned, "doc_id long, text string"), 4, 85)
+        assert {r.doc_id: r.component_id for r in found.collect()} == groups(links, sets)
+
+
 def test_embeddings_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 16))
