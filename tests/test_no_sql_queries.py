@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from talentlake.functions.text import bind
 from talentlake.plans import dashboards, models, quality, resume_reports, salaries
 from talentlake.sources import landing
 
@@ -170,3 +171,13 @@ def test_skill_ngrams_against_brute_force(spark):
             if any(w in ("python", "java", "sql", "aws", "docker", "react", "node") for w in g) and text:
                 expected[(rid, " ".join(g))] = expected.get((rid, " ".join(g)), 0) + 1
     assert got == expected
+
+
+def test_skill_gap_priority_ranks_every_missing_skill(spark, tiny):
+    users, _ = resume_reports.best_roles(spark, tiny)
+    missing = users.select("resume_id", F.size(bind(F.col("bp"), resume_reports.gaps_of)).alias("n")).where("n > 0")
+    expected = {r.resume_id: list(range(1, r.n + 1)) for r in missing.collect()}
+    ranks = resume_reports.skill_gap_priority(spark, tiny).groupBy("resume_id").agg(
+        F.sort_array(F.collect_list("rank")).alias("ranks"))
+    assert max(map(len, expected.values())) > 10
+    assert {r.resume_id: r.ranks for r in ranks.collect()} == expected
