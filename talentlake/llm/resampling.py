@@ -4,7 +4,8 @@ Documents are drawn without replacement, with odds that follow how much more com
 word-pair features are in the target than in the corpus. Features are counted in hashed buckets. An
 Aho-Corasick automaton holds the distinct words, each between delimiters and with the checksum and
 length of its bytes as payload. The scan of a text yields the payloads in order, and two adjacent ones
-give the checksum of the word pair by composition, so no pair is ever written out.
+give the checksum of the word pair by composition, so no pair is ever written out. The texts are
+scanned once: their bucket numbers are kept, counted over the whole corpus, and then weighed.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from talentlake.llm.texts import lower_ascii, slices
 from talentlake.tables import read_table
 
 BUCKETS = 10_000
-SLICE = 1 << 22
+#: Bytes of text that share an automaton: few enough that it stays in a processor's cache.
+SLICE = 1 << 18
 
 
 class Composer:
@@ -61,25 +63,21 @@ def word_payloads(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     import ahocorasick
 
     # One delimiter before each text and after the last one; bytes become characters one to one.
-    text = np.insert(DELIMITED[lower_ascii(data)], bounds, 32).tobytes()
+    letters = np.insert(DELIMITED[lower_ascii(data)], bounds, 32)
+    begins = np.flatnonzero((letters[1:] != 32) & (letters[:-1] == 32))
+    counts = np.diff(np.searchsorted(begins, bounds + np.arange(len(bounds))))
+    if not len(begins):
+        return np.empty(0, np.int64), counts
+    text = letters.tobytes()
     automaton = ahocorasick.Automaton()
     for word in set(text.split()):
         automaton.add_word(f" {word.decode('latin-1')} ", len(word) << 32 | zlib.crc32(word))
-    counts = np.zeros(len(bounds) - 1, np.int64)
-    if not len(automaton):
-        return np.empty(0, np.int64), counts
     automaton.make_automaton()
-    text, found = text.decode("latin-1"), []
-    for i, (begin, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-        before = len(found)
-        found.extend([payload for _, payload in automaton.iter(text, begin + i, end + i + 2)])
-        counts[i] = len(found) - before
-    return np.array(found, np.int64), counts
+    return np.array([payload for _, payload in automaton.iter(text.decode("latin-1"))], np.int64), counts
 
 
-def feature_buckets(data: np.ndarray, bounds: np.ndarray, buckets: int, composer: Composer
-                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of all words and of all pairs, and how many of each every text has."""
+def feature_buckets(data: np.ndarray, bounds: np.ndarray, buckets: int, composer: Composer) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of each text's words and adjacent pairs, text by text, and each text's word count."""
     payloads, counts = word_payloads(data, bounds)
     sums, lengths = (payloads & 0xFFFFFFFF).astype(np.uint32), payloads >> 32
     owner = np.repeat(np.arange(len(counts)), counts)
@@ -87,26 +85,48 @@ def feature_buckets(data: np.ndarray, bounds: np.ndarray, buckets: int, composer
     space = np.full(len(first), zlib.crc32(b" "), np.uint32)
     pairs = composer.joined(composer.joined(sums[first], space, np.ones(len(first), np.int64)), sums[first + 1],
                             lengths[first + 1])
-    return sums % buckets, pairs % buckets, counts, np.maximum(counts - 1, 0)
+    order = np.argsort(np.concatenate([owner, owner[first]]), kind="stable")
+    return (np.concatenate([sums, pairs]) % buckets)[order], counts
+
+
+def featured(texts: DataFrame, buckets: int, name: str) -> DataFrame:
+    """(doc_id, n_words, buckets): the bucket numbers of all features of each text, end to end in bytes."""
+    kind = np.min_scalar_type(buckets - 1)
+
+    def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        composer = Composer()
+        for batch in batches:
+            for first, last, data, bounds in slices(batch.column(1), SLICE):
+                found, counts = feature_buckets(data, bounds, buckets, composer)
+                ends = np.concatenate([[0], np.cumsum(counts + np.maximum(counts - 1, 0))]) * kind.itemsize
+                column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [
+                    None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(found.astype(kind))])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(counts),
+                                                  column.cast(pa.binary())], ["doc_id", "n_words", "buckets"])
+
+    return stored(texts.mapInArrow(scanned, "doc_id long, n_words long, buckets binary"), name)
 
 
-def sums_by_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Sum of each text's values, which follow each other text by text."""
-    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(counts)])])
+def unpacked(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket numbers of a batch end to end, and where each text's begin (one more bound at the end)."""
+    kind = np.min_scalar_type(buckets - 1)
+    _, offsets, data = column.cast(pa.large_binary()).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] // kind.itemsize
+    data = np.frombuffer(data, kind) if data is not None and data.size else np.empty(0, kind)
+    return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def bucket_counts(texts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
+def bucket_counts(features: DataFrame, buckets: int) -> np.ndarray:
     """How many features of all texts fall into each bucket; only one sum per bucket reaches the driver."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, composer = np.zeros(buckets, np.int64), Composer()
+        total = np.zeros(buckets, np.int64)
         for batch in batches:
-            for _, _, data, bounds in slices(batch.column(0), SLICE):
-                for part in feature_buckets(data, bounds, buckets, composer)[:2]:
-                    total += np.bincount(part, minlength=buckets)
+            if batch.num_rows:
+                total += np.bincount(unpacked(batch.column(0), buckets)[0], minlength=buckets)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), pa.array(total)], ["bucket", "n"])
 
-    rows = texts.select("text").mapInArrow(counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    rows = features.select("buckets").mapInArrow(counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     out = np.zeros(buckets, np.int64)
     for row in rows.collect():
         out[row.bucket] = row.n
@@ -130,20 +150,19 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = 25, min_words:
     Null, empty and wordless texts have no features and weight 0. Repeated rows are drawn each on their
     own; a null doc_id has noise of its own and comes first among ties. Other columns are not read.
     """
-    gain = gains(bucket_counts(docs, buckets), bucket_counts(target, buckets))
+    features = featured(docs.select(F.col("doc_id").cast("long"), "text"), buckets, "features")
+    wanted = featured(target.select(F.lit(None).cast("long").alias("doc_id"), "text"), buckets, "target-features")
+    gain = gains(bucket_counts(features, buckets), bucket_counts(wanted, buckets))
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        composer = Composer()
         for batch in batches:
-            for first, last, data, bounds in slices(batch.column(1), SLICE):
-                words, pairs, n_words, n_pairs = feature_buckets(data, bounds, buckets, composer)
-                total, features = sums_by_text(gain[words], n_words) + sums_by_text(gain[pairs], n_pairs), n_words + n_pairs
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first), *map(pa.array, (
-                        n_words, features, total // np.maximum(features, 1)))], ["doc_id", "n_words", "n_features", "weight"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        weighed, "doc_id long, n_words long, n_features long, weight long")
+            if batch.num_rows:
+                found, bounds = unpacked(batch.column(2), buckets)
+                total, counts = np.diff(np.concatenate([[0], np.cumsum(gain[found])])[bounds]), np.diff(bounds)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(counts), pa.array(total // np.maximum(counts, 1))],
+                                                 ["doc_id", "n_words", "n_features", "weight"])
+
+    rows = features.mapInArrow(weighed, "doc_id long, n_words long, n_features long, weight long")
     drawn = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).cast("binary"), 256)
     chance = (F.conv(F.substring(drawn, 1, 8), 16, 10).cast("long") + 0.5) / 4294967296.0
     rows = stored(rows.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(chance)))), "weights")
