@@ -55,7 +55,8 @@ def later_copies(rows: DataFrame, name: str) -> DataFrame:
     told = stored(ordered.sortWithinPartitions("key", "doc_id", "place").mapInArrow(
         _stream, "key long, doc_id long, place long, first long, state int"), name)
     begun = told.where(F.col("state") != _LATER).groupBy("key").agg(F.min("doc_id").alias("begun"))
-    return (told.where(F.col("state") != _LAST).join(begun, "key", "left")
+    # At most two keys of each task are in question: the one it began with and the one it ended with.
+    return (told.where(F.col("state") != _LAST).join(F.broadcast(begun), "key", "left")
             .withColumn("first", F.least("first", "begun")).where(F.col("doc_id") > F.col("first"))
             .select("key", "doc_id", "place", "first"))
 

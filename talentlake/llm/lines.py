@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from talentlake.llm.firsts import bitmaps, later_copies, text_check, unpacked
 from talentlake.llm.tables import documents, stored
-from talentlake.llm.texts import NEWLINE, SPACES, Hasher, byte_table, lower_ascii, slices
+from talentlake.llm.texts import NEWLINE, SPACES, byte_table, hash_runs, lower_ascii, slices
 
 MIN_CHARS = 10
 
 
-def line_keys(column: pa.Array, hasher: Hasher, min_chars: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def line_keys(column: pa.Array, min_chars: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(row, line number, hash) of the lines long enough to count, slice by slice.
 
     A line's key is the line without white space at its ends, A-Z in lower case.
@@ -39,17 +39,16 @@ def line_keys(column: pa.Array, hasher: Hasher, min_chars: int) -> Iterator[tupl
         begins, ends = begins[long], ends[long]
         row = np.searchsorted(bounds, begins, "right") - 1
         before = np.searchsorted(breaks, begins)
-        yield first + row, before - np.searchsorted(breaks, bounds[:-1])[row], hasher.runs(lower_ascii(data), begins, ends)
+        yield first + row, before - np.searchsorted(breaks, bounds[:-1])[row], hash_runs(lower_ascii(data), begins, ends)
 
 
 def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """(key, doc_id, place) per line that counts; ``place`` is the text's checksum, then the line number."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
         for batch in batches:
             ids, checks = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy()
-            for row, line, key in line_keys(batch.column(2), hasher, min_chars):
+            for row, line, key in line_keys(batch.column(2), min_chars):
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
                     key.view(np.int64), ids[row], (checks[row] << 32) | line)], ["key", "doc_id", "place"])
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from talentlake.llm.firsts import bitmaps, later_copies, text_check, unpacked
 from talentlake.llm.tables import documents, stored
-from talentlake.llm.texts import Hasher, runs, slices
+from talentlake.llm.texts import hash_runs, hash_windows, runs, slices
 
 
 def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -35,12 +35,11 @@ def window_phrases(docs: DataFrame, window: int) -> DataFrame:
     phrase = window // 2
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, _, data, bounds in slices(batch.column(1)):
                 begins, ends, firsts = runs(data, bounds)
-                hashes, _ = hasher.windows(hasher.runs(data, begins, ends), firsts, phrase)
+                hashes, _ = hash_windows(hash_runs(data, begins, ends), firsts, phrase)
                 counts = np.diff(firsts)
                 at = np.concatenate([[0], np.cumsum(np.maximum(counts - phrase + 1, 0))])
                 for row in np.flatnonzero(counts >= window):
@@ -64,13 +63,12 @@ def located_windows(docs: DataFrame, window: int) -> DataFrame:
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
-        hasher = Hasher()
         for batch in batches:
             ids, checks = (batch.column(i).to_numpy() for i in range(2))
             for first, last, data, bounds in slices(batch.column(2)):
                 begins, ends, firsts = runs(data, bounds)
-                words = hasher.runs(data, begins, ends)
-                hashes, starts = hasher.windows(words, firsts, phrase)
+                words = hash_runs(data, begins, ends)
+                hashes, starts = hash_windows(words, firsts, phrase)
                 known = pa.compute.list_flatten(batch.column(3).slice(first, last - first)).to_numpy().view(np.uint64)
                 _, numbers = np.unique(words, return_inverse=True)
                 _, samples = np.unique(hashes, return_index=True)
@@ -81,7 +79,7 @@ def located_windows(docs: DataFrame, window: int) -> DataFrame:
                 for at in samples:
                     automaton.add_word(tuple(numbers[at:at + phrase].tolist()))
                 automaton.make_automaton()
-                keys, at = hasher.windows(words, firsts, window)
+                keys, at = hash_windows(words, firsts, window)
                 near = np.zeros(len(words) + 1, int)
                 for begin, end in zip(firsts, firsts[1:]):
                     found = np.array([i for i, _ in automaton.iter(tuple(numbers[begin:end].tolist()))], int) + begin + 1

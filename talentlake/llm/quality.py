@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.llm.tables import documents, stored
-from talentlake.llm.texts import NEWLINE, Hasher, byte_table, runs, slices
+from talentlake.llm.texts import NEWLINE, byte_table, hash_runs, hash_windows, runs, slices
 from talentlake.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -30,7 +30,7 @@ def repeated(values: np.ndarray) -> np.ndarray:
     return size[group]
 
 
-def text_counts(column: pa.Array, hasher: Hasher) -> np.ndarray:
+def text_counts(column: pa.Array) -> np.ndarray:
     """One row of COUNTS for each text of an Arrow column."""
     out = np.zeros((len(column), len(COUNTS)), np.int64)
     for first, last, data, bounds in slices(column):
@@ -41,14 +41,14 @@ def text_counts(column: pa.Array, hasher: Hasher) -> np.ndarray:
             return total[bounds[1:]] - total[at]
 
         begins, ends, firsts = runs(data, bounds)
-        words = hasher.runs(data, begins, ends)
+        words = hash_runs(data, begins, ends)
         solid = np.zeros(len(data) + 1, np.int8)
         solid[begins] += 1
         solid[ends] -= 1
         letters = (np.cumsum(solid[:-1], dtype=np.int8) > 0) & ((data & 0xC0) != 0x80)
         texts = np.arange(last - first, dtype=np.uint64)
 
-        windows, at_word = hasher.windows(words, firsts, 3)
+        windows, at_word = hash_windows(words, firsts, 3)
         owner = np.repeat(texts, np.maximum(np.diff(firsts) - 2, 0))
         again = at_word[repeated(windows + owner * np.uint64(0x9E3779B97F4A7C15)) > 1]
         covered = np.zeros(len(words), bool)
@@ -57,7 +57,7 @@ def text_counts(column: pa.Array, hasher: Hasher) -> np.ndarray:
 
         lines, line_ends, first_line = runs(data, bounds, NEWLINE)
         worded = np.searchsorted(begins, line_ends) > np.searchsorted(begins, lines)
-        keys = (hasher.runs(data, lines, line_ends)
+        keys = (hash_runs(data, lines, line_ends)
                 + np.repeat(texts, np.diff(first_line)) * np.uint64(0x9E3779B97F4A7C15))[worded]
         line_text = np.repeat(texts, np.diff(first_line))[worded].astype(np.int64)
         _, earliest = np.unique(keys, return_index=True)
@@ -78,9 +78,8 @@ def text_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text:
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"{c} long" for c in COUNTS])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
         for batch in batches:
-            counts = text_counts(batch.column(len(keep)), hasher)
+            counts = text_counts(batch.column(len(keep)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *map(pa.array, counts.T)],
                                              [*keep, *COUNTS])
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from talentlake.llm.components import components
 from talentlake.llm.firsts import later_copies
 from talentlake.llm.tables import documents, stored
-from talentlake.llm.texts import Hasher, lower_ascii, mixed, runs, slices
+from talentlake.llm.texts import hash_runs, hash_spans, hash_windows, lower_ascii, mixed, runs, slices
 from talentlake.operators.joins import join_dimension
 
 #: Size of the list of the most common n-grams. It only orders elements, so it never changes results.
@@ -28,15 +28,15 @@ COMMON_NGRAMS = 1 << 18
 COUNTED_AT_ONCE = 1 << 22
 
 
-def ngram_sets(column: pa.Array, hasher: Hasher, width: int) -> Iterator[tuple[int, np.ndarray]]:
+def ngram_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct n-gram hashes) of each text; fewer words than ``width`` make one n-gram."""
     for first, last, data, bounds in slices(column):
         begins, ends, firsts = runs(data, bounds)
-        words = hasher.runs(lower_ascii(data), begins, ends)
-        grams, _ = hasher.windows(words, firsts, width)
+        words = hash_runs(lower_ascii(data), begins, ends)
+        grams, _ = hash_windows(words, firsts, width)
         counts = np.diff(firsts)
         short = np.flatnonzero((counts > 0) & (counts < width))
-        whole = dict(zip(short.tolist(), hasher.spans(words, firsts[short], firsts[short + 1])))
+        whole = dict(zip(short.tolist(), hash_spans(words, firsts[short], firsts[short + 1])))
         at = np.concatenate([[0], np.cumsum(np.maximum(counts - width + 1, 0))])
         for i in range(last - first):
             yield first + i, np.array([whole[i]], np.uint64) if i in whole else np.unique(grams[at[i]:at[i + 1]])
@@ -49,7 +49,7 @@ def common_ngrams(docs: DataFrame, width: int) -> np.ndarray:
     """
 
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, waiting, size = Hasher(), [], 0
+        waiting, size = [], 0
 
         def counts() -> pa.RecordBatch:
             grams, n = np.unique(np.concatenate(waiting), return_counts=True)
@@ -57,7 +57,7 @@ def common_ngrams(docs: DataFrame, width: int) -> np.ndarray:
             return pa.RecordBatch.from_arrays([pa.array(grams[n > 2].view(np.int64)), pa.array(n[n > 2])], ["gram", "n"])
 
         for batch in batches:
-            for _, grams in ngram_sets(batch.column(0), hasher, width):
+            for _, grams in ngram_sets(batch.column(0), width):
                 waiting.append(grams)
                 size += len(grams)
                 if size > COUNTED_AT_ONCE:
@@ -88,10 +88,10 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast((listed[order], order))
 
     def begun(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, (common, ranks) = Hasher(), shipped.value
+        common, ranks = shipped.value
         for batch in batches:
             n, checks, parts = [], [], []
-            for _, grams in ngram_sets(batch.column(1), hasher, width):
+            for _, grams in ngram_sets(batch.column(1), width):
                 n.append(len(grams))
                 checks.append((grams.sum(dtype=np.uint64), mixed(grams).sum(dtype=np.uint64)))
                 least = -(-percent * len(grams) // 100)
@@ -111,9 +111,8 @@ def whole_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """(id, grams) of the documents whose ids are listed; of repeated ids, every text."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
         for batch in batches:
-            for row, grams in ngram_sets(batch.column(1), hasher, width):
+            for row, grams in ngram_sets(batch.column(1), width):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, 1), pa.array([grams.view(np.int64)], pa.list_(pa.int64()))], ["id", "grams"])
 

@@ -18,7 +18,6 @@ NEWLINE = (0x0A,)
 SLICE_BYTES = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
 
 def byte_table(members) -> np.ndarray:
@@ -78,40 +77,60 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-class Hasher:
-    """64-bit polynomial hashes of byte runs and of word windows by prefix sums; equal content, equal hash."""
+def _steps(n: int) -> np.ndarray:
+    """One scrambled number for each of the first ``n`` places."""
+    return mixed(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(_MULTIPLIER))
 
-    def __init__(self) -> None:
-        self._letters = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
-        self._up = self._down = np.ones(1, np.uint64)
 
-    def _powers(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._up) < n:
-            size = max(n, 2 * len(self._up), SLICE_BYTES + 1)
-            self._up, self._down = (
-                np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, base, np.uint64)]))
-                for base in (_MULTIPLIER, _INVERSE))
-        return self._up, self._down
+def _combined(values: np.ndarray, lengths: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash of each run of ``lengths`` values, which follow each other run by run; ``sizes`` tell runs apart too.
 
-    def _sums(self, values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        up, down = self._powers(len(values) + 1)
-        total = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * up[:len(values)], out=total[1:])
-        return mixed((total[ends] - total[begins]) * down[begins] + (ends - begins).astype(np.uint64))
+    Every value is scrambled together with its place before they are added up, so unlike in a
+    polynomial no pattern of repeats cancels out.
+    """
+    ends = np.cumsum(lengths)
+    place = np.arange(len(values)) - np.repeat(ends - lengths, lengths)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(mixed(values ^ _steps(int(lengths.max()) if len(lengths) else 0)[place]), out=total[1:])
+    return mixed(total[ends] - total[ends - lengths] + sizes.astype(np.uint64) * np.uint64(_MULTIPLIER))
+
+
+def hash_runs(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each byte run; equal content, equal hash."""
+    sizes = ends - begins
+    parts = -(-sizes // 8)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    within = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * 8
+    left = np.minimum(np.repeat(sizes, parts) - within, 8).astype(np.uint64)
+    values = eights[np.repeat(begins, parts) + within] & (np.uint64(2**64 - 1) >> (np.uint64(64) - np.uint64(8) * left))
+    return _combined(values, parts, sizes)
 
-    def runs(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hash of each byte run."""
-        return self._sums(self._letters[data], begins, ends)
 
-    def spans(self, words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hash of each run of consecutive words."""
-        return self._sums(words, begins, ends)
+def hash_spans(words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run of consecutive words, given the words' hashes."""
+    sizes = ends - begins
+    at = np.arange(sizes.sum()) + np.repeat(begins - (np.cumsum(sizes) - sizes), sizes)
+    return _combined(words[at], sizes, sizes)
 
-    def windows(self, words: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of each ``width`` consecutive words of one text, and the index of its first word.
 
-        ``firsts`` holds each text's first word, as :func:`runs` returns it.
-        """
-        count = np.maximum(np.diff(firsts) - width + 1, 0)
-        begins = np.repeat(firsts[:-1] - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
-        return self._sums(words, begins, begins + width), begins
+def hash_windows(words: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each ``width`` consecutive words of one text, and the index of its first word.
+
+    ``firsts`` holds each text's first word, as :func:`runs` returns it. Hashes of 1, 2, 4 ... words are
+    made from two halves each, and those that add up to ``width`` are joined.
+    """
+    count = np.maximum(np.diff(firsts) - width + 1, 0)
+    begins = np.repeat(firsts[:-1] - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
+    if not len(begins):
+        return np.empty(0, np.uint64), begins
+    found, done, size, part = None, 0, 1, words
+    while size <= width:
+        if width & size:
+            here = part[begins + done]
+            found = here if found is None else mixed(found * np.uint64(_MULTIPLIER) + here)
+            done += size
+        if 2 * size <= width:
+            part = mixed(part[:-size] * np.uint64(_MULTIPLIER) + part[size:])
+        size *= 2
+    return found, begins
