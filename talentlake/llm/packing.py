@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Text that the vocabulary knows as one token outside its merges; its id follows the last rank.
 WHOLE_TOKEN = "<|endoftext|>"
 END_ID = 1
-NEIGHBOURS = 64
+NEIGHBOURS = 16
 
 
 def encoding(ranks: bytes):
