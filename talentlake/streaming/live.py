@@ -1,24 +1,19 @@
 """Live posting polls as Structured Streaming jobs.
 
 Every job reads the landing folder as a file stream with a declared schema and
-hands each micro-batch to ``foreachBatch``, which merges it into a versioned
-table (see ``sources.sinks.TableStore``). Counting tables number their versions
-``batch_id + 1``: a batch replayed after a restart finds its version committed
-and does nothing, so the checkpoint plus the version guard give exactly-once
-results. Keep such a table with the checkpoint that filled it.
-
-Polls may land in any order of ``ingested_at`` and every one of them counts,
-so no watermark drops rows by default. The keyed merge needs no deduplication
-(latest poll wins; exact replays are identical). The counting jobs remove
-exact replays (same feed, posting id and poll time) with a stateful
-``dropDuplicates``; its state holds one key per distinct poll, kept in the
-state store (use the RocksDB provider for large feeds). Passing ``lateness``
-bounds that state with a watermark instead, at the price of ignoring polls that
-arrive later than the bound.
-
-The intermediate tables are additive (counts per key) or keep the latest row
-per key, so merging a batch only touches its own keys and every job's result
-equals the same rule applied to the whole table as a batch.
+hands each micro-batch to ``foreachBatch``, which merges it into a bucketed
+table (see ``sources.sinks.TableStore``). Polls may land in any order of
+``ingested_at``, late by any time, and every one of them counts once.
+
+A poll is known by its feed, posting id and poll time, and merging it again
+changes nothing. So a batch may be replayed at any point: after a stop between
+table and checkpoint, or by a new checkpoint over old tables. No state is held in
+the stream itself; what must be remembered is the table, which retention jobs
+keep short.
+
+Counts are derived from the distinct polls bucket by bucket, and only for the
+buckets that a batch changed. Every job's result equals the same rule applied to
+the whole table as a batch.
 """
 
 from __future__ import annotations
@@ -26,11 +21,11 @@ from __future__ import annotations
 import functools
 import os
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from talentlake.functions.text import ws_trim
 from talentlake.operators.dedupe import newest_per_key
@@ -40,7 +35,6 @@ from talentlake.sources.sinks import TableStore, written
 
 KEY = ["source", "source_id"]
 POLL = ["source", "source_id", "ingested_at"]
-DEFAULT_LATENESS = None
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -62,13 +56,6 @@ def poll_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.option("basePath", parent).parquet(f"{parent}/{leaf[:-1]}[{leaf[-1]}]")
 
 
-def distinct_polls(stream: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
-    """Exact replays removed: stateful ``dropDuplicates``, or watermark-bounded when ``lateness`` is given."""
-    if lateness is None:
-        return stream.dropDuplicates(POLL)
-    return stream.withWatermark("ingested_at", lateness).dropDuplicatesWithinWatermark(POLL)
-
-
 @dataclass
 class LiveRun:
     """Where one deployment of the live jobs keeps its tables and checkpoints."""
@@ -106,14 +93,13 @@ def latest_polls(polls: DataFrame) -> DataFrame:
 
 
 def merge_batch(store: TableStore, table: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge the batch into the table. A replayed batch changes nothing, so any checkpoint may feed any table."""
-    latest = latest_polls(batch)
-    if store.exists(table):
-        stored = store.read(table)
-        if latest.join(stored.select(POLL), POLL, "left_anti").isEmpty():
-            return
-        latest = latest_polls(stored.unionByName(latest))
-    store.replace(table, latest)
+    """Merge the batch into the table of latest polls."""
+    store.merge(table, latest_polls(batch), KEY, POLL, latest_polls)
+
+
+def add_polls(store: TableStore, table: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge the batch into the table of all distinct polls."""
+    store.merge(table, batch, KEY, POLL, lambda polls: polls.dropDuplicates(POLL))
 
 
 def run_live_jobs_merge(spark: SparkSession, landing: str, run: LiveRun, max_files_per_trigger: int | None = None,
@@ -132,39 +118,39 @@ def live_jobs_merge_table(spark: SparkSession, landing: str, run: LiveRun | None
 
 # ---------------------------------------------------------------- per-skill hourly counts
 
-def skill_entries(polls: DataFrame, lower: bool) -> DataFrame:
+def run_polls(spark: SparkSession, landing: str, run: LiveRun, max_files_per_trigger: int | None = None,
+              available_now: bool = True):
+    """Keep the table of distinct polls, from which all counts are derived, up to date."""
+    return _run(poll_stream(spark, landing, max_files_per_trigger), functools.partial(add_polls, run.store, "polls"),
+                os.path.join(run.checkpoints, "polls"), available_now)
+
+
+def derived(spark: SparkSession, run: LiveRun, table: str, summarise) -> DataFrame:
+    """The partial counts of all polls so far, or an empty table when none has landed yet."""
+    if run.store.exists("polls"):
+        return run.store.derive(table, "polls", summarise)
+    return summarise(spark.createDataFrame([], LIVE_POSTING_SCHEMA), [])
+
+
+def skill_entries(polls: DataFrame, lower: bool, by: Sequence[str] = ()) -> DataFrame:
     """(skill, ingested_at) per poll and distinct trimmed, non-blank list entry."""
     entries = F.transform(F.col("skills"), lambda x: ws_trim(x))
     if lower:
         entries = F.transform(entries, lambda x: F.lower(x))
     entries = F.array_distinct(F.filter(entries, lambda x: x != ""))
-    return polls.select(F.explode(entries).alias("skill"), "ingested_at")
+    return polls.select(*by, F.explode(entries).alias("skill"), "ingested_at")
 
 
-def hour_counts(polls: DataFrame, lower: bool) -> DataFrame:
-    return skill_entries(polls, lower).groupBy("skill", F.date_trunc("hour", "ingested_at").alias("hour")).agg(
+def hour_counts(polls: DataFrame, lower: bool, by: Sequence[str] = ()) -> DataFrame:
+    return skill_entries(polls, lower, by).groupBy(*by, "skill", F.date_trunc("hour", "ingested_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"), F.max("ingested_at").alias("last_seen"))
 
 
-def add_counts(store: TableStore, table: str, lower: bool, batch: DataFrame, batch_id: int) -> None:
-    """Add the batch's (skill, hour) counts to the stored ones (increment, guarded by batch id)."""
-    version = batch_id + 1
-    if version in store.versions(table):
-        return
-    counts = hour_counts(batch, lower)
-    if store.exists(table):
-        counts = store.read(table).unionByName(counts).groupBy("skill", "hour").agg(
-            F.sum("rows").alias("rows"), F.max("last_seen").alias("last_seen"))
-    store.replace(table, counts, version)
-
-
-def run_skill_hours(spark: SparkSession, landing: str, run: LiveRun, lower: bool,
-                    lateness: str | None = DEFAULT_LATENESS, max_files_per_trigger: int | None = None,
-                    available_now: bool = True):
-    table = "skill_hours_lower" if lower else "skill_hours"
-    stream = distinct_polls(poll_stream(spark, landing, max_files_per_trigger), lateness)
-    handler = functools.partial(add_counts, run.store, table, lower)
-    return _run(stream, handler, os.path.join(run.checkpoints, table), available_now)
+def skill_hours(spark: SparkSession, landing: str, run: LiveRun, lower: bool, **kw) -> DataFrame:
+    """(skill, hour) counts of all polls landed so far."""
+    run_polls(spark, landing, run, **kw)
+    parts = derived(spark, run, "skill_hours_lower" if lower else "skill_hours", lambda p, by: hour_counts(p, lower, by))
+    return parts.groupBy("skill", "hour").agg(F.sum("rows").alias("rows"), F.max("last_seen").alias("last_seen"))
 
 
 def counters_from_hours(hours: DataFrame, trending_above: int = 5) -> DataFrame:
@@ -180,8 +166,7 @@ def counters_from_hours(hours: DataFrame, trending_above: int = 5) -> DataFrame:
 
 def live_skill_counters_table(spark: SparkSession, landing: str, run: LiveRun | None = None, **kw) -> DataFrame:
     run = run or LiveRun.create(spark)
-    run_skill_hours(spark, landing, run, lower=False, **kw)
-    counters = counters_from_hours(_read(spark, run, "skill_hours", lambda p: hour_counts(p, False)))
+    counters = counters_from_hours(skill_hours(spark, landing, run, lower=False, **kw))
     return written(spark, "live_skills", counters, run.store, keys=["skill_name"])
 
 
@@ -193,29 +178,17 @@ def hourly_counts_from_hours(hours: DataFrame) -> DataFrame:
 
 def hourly_skill_counts_table(spark: SparkSession, landing: str, run: LiveRun | None = None, **kw) -> DataFrame:
     run = run or LiveRun.create(spark)
-    run_skill_hours(spark, landing, run, lower=True, **kw)
-    return hourly_counts_from_hours(_read(spark, run, "skill_hours_lower", lambda p: hour_counts(p, True)))
+    return hourly_counts_from_hours(skill_hours(spark, landing, run, lower=True, **kw))
 
 
 # ---------------------------------------------------------------- trailing seven-day windows per feed
 
-def feed_days(polls: DataFrame) -> DataFrame:
-    """(day, source, source_id) → polls and whether any poll was active: additive per batch."""
-    return polls.groupBy(F.date_trunc("day", "ingested_at").alias("day"), "source", "source_id").agg(
+def feed_days(polls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(day, source, source_id) → polls and whether any poll was active. All polls of a posting lie in one bucket."""
+    return polls.groupBy(*by, F.date_trunc("day", "ingested_at").alias("day"), "source", "source_id").agg(
         F.count(F.lit(1)).alias("polls"), F.max(F.col("is_active").cast("int")).alias("any_active"))
 
 
-def add_feed_days(store: TableStore, table: str, batch: DataFrame, batch_id: int) -> None:
-    version = batch_id + 1
-    if version in store.versions(table):
-        return
-    days = feed_days(batch)
-    if store.exists(table):
-        days = store.read(table).unionByName(days).groupBy("day", "source", "source_id").agg(
-            F.sum("polls").alias("polls"), F.max("any_active").alias("any_active"))
-    store.replace(table, days, version)
-
-
 def trailing_from_days(days: DataFrame, size_days: int = 7) -> DataFrame:
     """Windows [d, d + size) for every midnight d: each day row joins the ``size`` windows containing it."""
     offsets = F.sequence(F.lit(0), F.lit(size_days - 1))
@@ -230,14 +203,10 @@ def trailing_from_days(days: DataFrame, size_days: int = 7) -> DataFrame:
              "source", "polls", "postings", "active_postings")
 
 
-def trailing_posting_counts_table(spark: SparkSession, landing: str, run: LiveRun | None = None,
-                                  lateness: str | None = DEFAULT_LATENESS, max_files_per_trigger: int | None = None
-                                  ) -> DataFrame:
+def trailing_posting_counts_table(spark: SparkSession, landing: str, run: LiveRun | None = None, **kw) -> DataFrame:
     run = run or LiveRun.create(spark)
-    stream = distinct_polls(poll_stream(spark, landing, max_files_per_trigger), lateness)
-    _run(stream, functools.partial(add_feed_days, run.store, "feed_days"),
-         os.path.join(run.checkpoints, "feed_days"))
-    return trailing_from_days(_read(spark, run, "feed_days", feed_days))
+    run_polls(spark, landing, run, **kw)
+    return trailing_from_days(derived(spark, run, "feed_days", feed_days))
 
 
 # ---------------------------------------------------------------- late polls to quarantine
@@ -248,20 +217,18 @@ def flag_late(polls: DataFrame, late_after_days: int = 30) -> DataFrame:
 
 
 def route_batch(store: TableStore, late_after_days: int, batch: DataFrame, batch_id: int) -> None:
-    """Late polls → the quarantine log; on-time polls → the on-time live jobs merge."""
+    """Late polls → the quarantine table; on-time polls → their own table and the on-time live jobs."""
     flagged = flag_late(batch, late_after_days)
-    store.append_batch("quarantine", flagged.where("late"), batch_id)
-    store.append_batch("on_time", flagged.where("NOT late"), batch_id)
+    add_polls(store, "quarantine", flagged.where("late"), batch_id)
+    add_polls(store, "on_time", flagged.where("NOT late"), batch_id)
     merge_batch(store, "live_jobs_on_time", flagged.where("NOT late").drop("late"), batch_id)
 
 
 def late_posting_quarantine_table(spark: SparkSession, landing: str, run: LiveRun | None = None,
-                                  late_after_days: int = 30, lateness: str | None = DEFAULT_LATENESS,
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
+                                  late_after_days: int = 30, max_files_per_trigger: int | None = None) -> DataFrame:
     run = run or LiveRun.create(spark)
-    stream = distinct_polls(poll_stream(spark, landing, max_files_per_trigger), lateness)
-    _run(stream, functools.partial(route_batch, run.store, late_after_days),
+    _run(poll_stream(spark, landing, max_files_per_trigger), functools.partial(route_batch, run.store, late_after_days),
          os.path.join(run.checkpoints, "quarantine"))
-    schema = T.StructType([LIVE_POSTING_SCHEMA[c] for c in ("source", "source_id", "ingested_at", "posted_date")]
-                          + [T.StructField("late", T.BooleanType())])
-    return run.store.read_appended("quarantine", schema).unionByName(run.store.read_appended("on_time", schema))
+    late, on_time = (_read(spark, run, t, flag_late).select("source", "source_id", "ingested_at", "posted_date", "late")
+                     for t in ("quarantine", "on_time"))
+    return late.unionByName(on_time)

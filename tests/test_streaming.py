@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -77,3 +78,47 @@ def test_counters_and_windows_equal_batch(spark, landing, sf001):
     trailing = live.trailing_posting_counts_table(spark, src, **kw)
     batch_trailing = live.trailing_from_days(live.feed_days(polls.dropDuplicates(live.POLL)))
     assert rows_of_spark(trailing) == rows_of_spark(batch_trailing)
+
+
+def _forget_last_batch(checkpoint):
+    """A copy of a checkpoint as a stop between the table's commit and the checkpoint's would have left it."""
+    copy = tempfile.mkdtemp(prefix="stopped-")
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    shutil.copytree(checkpoint, copy, dirs_exist_ok=True, ignore=lambda folder, names: [
+        n for n in names if folder == commits and n.strip(".").split(".")[0] == str(last)])
+    return copy
+
+
+@pytest.mark.parametrize("job", ["live_skill_counters_table", "hourly_skill_counts_table", "trailing_posting_counts_table",
+                                 "late_posting_quarantine_table", "live_jobs_merge_table"])
+def test_restart_after_a_stop_between_table_and_checkpoint(spark, landing, job):
+    src, _ = landing
+    files = _files(src)
+    land = tempfile.mkdtemp(prefix="stream-in-")
+    _stage(land, files[:3])
+    run = live.LiveRun.create(spark, tempfile.mkdtemp(prefix="live-run-"))
+    getattr(live, job)(spark, land, run, max_files_per_trigger=1)
+    name, = os.listdir(run.checkpoints)
+    stopped = live.LiveRun(run.store, tempfile.mkdtemp(prefix="checkpoints-"))
+    os.rename(_forget_last_batch(os.path.join(run.checkpoints, name)), os.path.join(stopped.checkpoints, name))
+    for i, f in enumerate(files[3:]):
+        os.link(f, os.path.join(land, f"g{i:03d}-{os.path.basename(f)}"))
+    again = getattr(live, job)(spark, land, stopped, max_files_per_trigger=1)
+    want = getattr(live, job)(spark, src)
+    assert rows_of_spark(again.select(*want.columns)) == rows_of_spark(want)
+    # A new checkpoint over the old tables reads every poll again and changes nothing.
+    fresh = live.LiveRun(run.store, tempfile.mkdtemp(prefix="checkpoints-"))
+    assert rows_of_spark(getattr(live, job)(spark, land, fresh).select(*want.columns)) == rows_of_spark(want)
+
+
+def test_a_merge_leaves_other_buckets_in_place(spark, landing):
+    _, polls = landing
+    store = live.LiveRun.create(spark, tempfile.mkdtemp(prefix="live-run-")).store
+    live.add_polls(store, "polls", polls, 0)
+    before, _ = store._parts("polls")
+    one = polls.limit(1).withColumn("ingested_at", F.lit("2030-01-01").cast("timestamp"))
+    touched = store.merge("polls", one, live.KEY, live.POLL, lambda p: p.dropDuplicates(live.POLL))
+    after, _ = store._parts("polls")
+    assert len(touched) == 1 and {b for b in after if after[b] != before[b]} == set(touched)
+    assert store.read("polls").count() == polls.dropDuplicates(live.POLL).count() + 1
