@@ -115,7 +115,7 @@ def bands(raw: DataFrame) -> DataFrame:
     """
     low_title = F.lower(F.col("title"))
     years_txt = F.regexp_extract(low_title, r"(\d+)\+?\s*(?:-\s*\d+\s*)?years?", 1)
-    years = (F.when(years_txt != "", years_txt.cast("int"))
+    years = (F.when(years_txt != "", F.least(years_txt.try_cast("decimal(38,0)"), F.lit(99)).cast("int"))
              .when(low_title.rlike("lead|principal|head"), 8).when(low_title.contains("senior"), 6)
              .when(low_title.rlike("junior|intern|entry"), 1).otherwise(3))
     level = None

@@ -17,7 +17,8 @@ from talentlake.functions.rules import first_match
 from talentlake.functions.text import contains_ci, ws_trim
 from talentlake.operators.dictionary import contained_keys
 from talentlake.operators.topk import top_k
-from talentlake.session import scratch_path
+from talentlake.plans import salaries
+from talentlake.session import checkpoint_root, scratch_path
 from talentlake.sources import landing
 from talentlake.sources.sinks import TableStore, written
 from talentlake.streaming import live
@@ -235,6 +236,49 @@ def live_skills_weekly_load(spark: SparkSession, data_dir: str, as_of=None, stor
         "demand_count", "total_mentions", "last_seen", "is_trending"), store)
 
 
+def salary_levels(history: DataFrame) -> DataFrame:
+    """Mean salaries of past postings per role category and company, and (company null) per role category.
+
+    Both levels come from one pass. The company level counts minimum salaries above 10,000, the role level
+    postings with both salaries.
+    """
+    named = F.nullif(F.lower(ws_trim(F.col("company"))), F.lit(""))
+    posts = salaries.with_role_category(history).select("role_category", named.alias("_company"), "salary_min", "salary_max")
+    meaningful, both = F.col("salary_min") > 10_000, (F.col("salary_min") > 0) & (F.col("salary_max") > 0)
+    levels = posts.where(meaningful | both).withColumn("by_company", F.explode(F.array(F.lit(True), F.lit(False)))).where(
+        F.when(F.col("by_company"), meaningful & F.col("_company").isNotNull()).otherwise(both))
+    return levels.groupBy("role_category", "by_company", F.when(F.col("by_company"), F.col("_company")).alias("_company")).agg(
+        F.avg("salary_min").alias("low"), F.avg("salary_max").alias("high"))
+
+
+def with_salary(live_posts: DataFrame, history: DataFrame, default: tuple[float, float] = (500_000.0, 900_000.0)) -> DataFrame:
+    """Each live posting with its own salary range, else its company's for the role, else the role's, else ``default``."""
+    checkpoint_root(history.sparkSession)
+    levels = salary_levels(history).checkpoint()
+    company = levels.where("by_company").select("role_category", "_company", F.col("low").alias("company_low"),
+                                                F.coalesce("high", F.col("low") * 1.2).alias("company_high"))
+    role = levels.where("not by_company").select("role_category", F.col("low").alias("role_low"), F.col("high").alias("role_high"))
+    rows = (salaries.with_role_category(live_posts).withColumn("_company", F.lower(ws_trim(F.col("company"))))
+            .join(company, ["role_category", "_company"], "left").join(role, "role_category", "left"))
+    posted = F.coalesce(F.col("salary_min") != 0, F.lit(False))
+
+    def first(own, company_, role_, other):
+        return (F.when(posted, own).when(F.col("company_low").isNotNull(), company_)
+                .when(F.col("role_low").isNotNull(), role_).otherwise(other))
+
+    return rows.select(
+        "source", "source_id", "role_category",
+        first(F.col("salary_min").cast("double"), F.col("company_low"), F.col("role_low"), F.lit(default[0])).alias("salary_min"),
+        first(F.col("salary_max").cast("double"), F.col("company_high"), F.col("role_high"), F.lit(default[1])).alias("salary_max"),
+        first(F.lit("posted"), F.lit("company"), F.lit("role"), F.lit("default")).alias("salary_source"))
+
+
+def live_salary_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A salary range for every active live posting, and where it comes from."""
+    active = merged_live_postings(spark, data_dir).where("is_active")
+    return with_salary(active, landing.land_job_documents(spark, data_dir))
+
+
 def blended_feed(live_posts: DataFrame, raw_jobs: DataFrame, role: str, n: int) -> DataFrame:
     words = [w for w in role.lower().split(" ") if len(w) > 2]
     low = F.lower(F.col("title"))
@@ -473,3 +517,21 @@ b AS (SELECT * FROM a QUALIFY row_number() OVER (
 SELECT CAST(row_number() OVER (ORDER BY src, ts DESC, id) AS INTEGER) AS rank, origin, id, title, company, location
 FROM b ORDER BY rank LIMIT 10
 """
+
+LIVE_SALARY_FALLBACK_SQL = f"""
+WITH history AS (SELECT *, {salaries.ROLE_CATEGORY_SQL} AS role, nullif(lower(regexp_replace(company, '^\\s+|\\s+$', '', 'g')), '') AS firm
+                 FROM ({landing.RAW_JOBS_SQL})),
+company AS (SELECT role, firm, avg(salary_min) AS low, coalesce(avg(salary_max), 1.2 * avg(salary_min)) AS high
+            FROM history WHERE salary_min > 10000 AND firm IS NOT NULL GROUP BY ALL),
+roles AS (SELECT role, avg(salary_min) AS low, avg(salary_max) AS high FROM history
+          WHERE salary_min > 0 AND salary_max > 0 GROUP BY ALL),
+live AS (SELECT *, {salaries.ROLE_CATEGORY_SQL} AS role, lower(regexp_replace(company, '^\\s+|\\s+$', '', 'g')) AS firm,
+                coalesce(salary_min, 0) != 0 AS posted FROM ({_MERGED_SQL}) WHERE is_active)
+SELECT source, source_id, live.role AS role_category,
+       CASE WHEN posted THEN salary_min ELSE coalesce(company.low, roles.low, 500000) END AS salary_min,
+       CASE WHEN posted THEN salary_max WHEN company.low IS NOT NULL THEN company.high ELSE coalesce(roles.high, 900000) END
+         AS salary_max,
+       CASE WHEN posted THEN 'posted' WHEN company.low IS NOT NULL THEN 'company' WHEN roles.low IS NOT NULL THEN 'role'
+            ELSE 'default' END AS salary_source
+FROM live LEFT JOIN company ON live.role = company.role AND live.firm = company.firm LEFT JOIN roles ON live.role = roles.role
+"""

@@ -113,7 +113,7 @@ def dedupe_postings(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("
 
 
 def outlier_bounds(df: DataFrame, x: str, k: float = 3.0) -> DataFrame:
-    q = df.agg(quantiles.interpolated(x, [0.25, 0.75]).alias("q"))
+    q = quantiles.by_rank(df, [], x, [0.25, 0.75], interpolate=True).withColumnRenamed("quantiles", "q")
     return q.select(
         (F.col("q")[0] - k * (F.col("q")[1] - F.col("q")[0])).alias("lo"),
         (F.col("q")[1] + k * (F.col("q")[1] - F.col("q")[0])).alias("hi"),
