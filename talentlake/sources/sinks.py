@@ -135,12 +135,13 @@ class TableStore:
         """Write the buckets named in ``sources`` anew and commit a manifest of them and the other ``parts``."""
         path, layout = f"{self.table_path(name)}/parts/{uuid.uuid4().hex}", json.dumps(rows.schema.jsonValue())
         rows.repartition(BUCKET).withColumn("part", F.col(BUCKET)).write.partitionBy("part").parquet(path)
-        filled = {r[0] for r in self._rows_of([path], layout).select(BUCKET).distinct().collect()}
+        folder, fs = self._fs(path)
+        filled = {int(f.getPath().getName()[5:]) for f in fs.listStatus(folder) if f.getPath().getName().startswith("part=")}
         parts = parts | {b: Part(f"{path}/part={b}" if b in filled else None, source) for b, source in sources.items()}
         self.replace(name, self.spark.createDataFrame([(b, *p, layout) for b, p in sorted(parts.items())], MANIFEST).coalesce(1))
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], identity: Sequence[str],
-              combine: Callable[[DataFrame], DataFrame], buckets: int = 32) -> list[int]:
+              combine: Callable[[DataFrame], DataFrame], buckets: int = 16) -> list[int]:
         """Merge ``rows`` into a bucketed table and return the buckets that were rewritten.
 
         ``identity`` names the columns that tell a row from all others: rows already stored change
@@ -152,7 +153,7 @@ class TableStore:
             rows = self.read(name).unionByName(rows)
         buckets = max(parts) + 1 if parts else buckets
         rows = batch = rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
-        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        touched = range(buckets) if not parts else [r[0] for r in rows.select(BUCKET).distinct().collect()]
         if parts:
             stored = self._rows_of([parts[b].path for b in touched], layout)
             new = rows.join(stored.select(*identity), list(identity), "left_anti")
@@ -160,8 +161,7 @@ class TableStore:
             stored = self._rows_of([parts[b].path for b in touched], layout)
             rows = stored.unionByName(rows.where(F.col(BUCKET).isin(touched)))
         if touched:
-            empty = {} if parts else {b: None for b in range(buckets)}
-            self._write_parts(name, combine(rows), parts, empty | {b: None for b in touched})
+            self._write_parts(name, combine(rows), parts, dict.fromkeys(touched))
         batch.unpersist()
         return sorted(touched)
 

@@ -121,8 +121,8 @@ def live_jobs_merge_table(spark: SparkSession, landing: str, run: LiveRun | None
 def run_polls(spark: SparkSession, landing: str, run: LiveRun, max_files_per_trigger: int | None = None,
               available_now: bool = True):
     """Keep the table of distinct polls, from which all counts are derived, up to date."""
-    return _run(poll_stream(spark, landing, max_files_per_trigger), functools.partial(add_polls, run.store, "polls"),
-                os.path.join(run.checkpoints, "polls"), available_now)
+    polls = poll_stream(spark, landing, max_files_per_trigger).select(*POLL, "skills", "is_active")
+    return _run(polls, functools.partial(add_polls, run.store, "polls"), os.path.join(run.checkpoints, "polls"), available_now)
 
 
 def derived(spark: SparkSession, run: LiveRun, table: str, summarise) -> DataFrame:
