@@ -72,12 +72,15 @@ def common_ngrams(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def in_order(grams: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The n-grams as sorted numbers whose order all documents share: by hash, then the common ones by rank."""
+    """The n-grams as sorted numbers whose order all documents share: by hash, then the common ones by rank.
+
+    Their upper halves already tell nearly all of them apart.
+    """
     values = (grams >> np.uint64(2)).astype(np.int64)
     if len(common):
         at = np.minimum(np.searchsorted(common, grams.view(np.int64)), len(common) - 1)
         known = common[at] == grams.view(np.int64)
-        values[known] = (1 << 62) + ranks[at[known]]
+        values[known] = (1 << 62) + (ranks[at[known]] << 44)
     return np.sort(values)
 
 
@@ -125,15 +128,23 @@ def enough(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (a + b - shared)
 
 
+def upper_halves(prefix: str) -> Column:
+    """The prefix in half the bytes. Order stays, and equal elements stay equal."""
+    return F.transform(prefix, lambda x: F.shiftright(x, 32).cast("int"))
+
+
 def could_link(percent: int) -> Column:
-    """True where sets may be similar by their sizes and prefixes.
+    """True where sets may be similar by their sizes and the upper halves of their prefixes.
 
-    Up to the smaller of the two last prefix elements both sets are known; past it they share at
-    most what the shorter rest holds.
+    Before the smaller of the two last prefix elements both sets are known; from it on they share at
+    most what the shorter rest holds. Elements that only halves make equal can add to the bound, never
+    take from it: what one prefix loses by them is added to the common elements.
     """
     end = F.least(F.element_at("prefix_a", -1), F.element_at("prefix_b", -1))
-    rest = [F.col(f"n_{s}") - F.size(F.filter(f"prefix_{s}", lambda x: x <= end)) for s in "ab"]
-    return enough(F.size(F.array_intersect("prefix_a", "prefix_b")) + F.least(*rest), F.col("n_a"), F.col("n_b"), percent)
+    before = [F.filter(f"prefix_{s}", lambda x: x < end) for s in "ab"]
+    rest = [F.col(f"n_{s}") - F.size(x) for s, x in zip("ab", before)]
+    merged = F.size(before[0]) - F.size(F.array_distinct(before[0]))
+    return enough(F.size(F.array_intersect(*before)) + merged + F.least(*rest), F.col("n_a"), F.col("n_b"), percent)
 
 
 TILE_ROWS, TILE_ELEMENTS = 512, 1 << 18
@@ -243,7 +254,7 @@ class Join:
     def shared_elements(self) -> DataFrame:
         """(key, group, first): groups holding a prefix element that ``first``, a smaller group, holds too."""
         held = self.prefixes_of(self.classes.where("id = group").select("id")).select(
-            F.explode("prefix").alias("key"), F.col("id").alias("doc_id"), F.col("n").alias("place"))
+            F.explode("prefix").alias("key"), F.col("id").alias("doc_id"), F.lit(0).cast("long").alias("place"))
         return later_copies(held, "shared").select("key", F.col("doc_id").alias("group"), "first")
 
     def promising(self, pairs: DataFrame) -> DataFrame:
@@ -256,7 +267,7 @@ class Join:
         # The smaller ids recur in many pairs, so they come last: each of their prefixes then moves once.
         for side in "ba":
             begun = begun.join(self.prefixes_of(pairs.select(F.col(side).alias("id")).distinct()).select(
-                *[F.col(c).alias(new) for c, new in (("id", side), ("n", f"n_{side}"), ("prefix", f"prefix_{side}"))]), side)
+                F.col("id").alias(side), F.col("n").alias(f"n_{side}"), upper_halves("prefix").alias(f"prefix_{side}")), side)
         return begun.where(could_link(self.percent)).select("a", "b")
 
     def links(self, pairs: DataFrame) -> DataFrame:
