@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions import dims
@@ -343,6 +343,37 @@ def stage_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- life of a posting
+
+def lifecycles(polls: DataFrame) -> DataFrame:
+    """One row per (source, source_id): sightings, closing time, reopenings, days listed and salary changes.
+
+    ``polls`` holds each poll once, in any order. A poll that does not say whether the posting is active
+    counts as inactive. A posting has few polls, so the window over them stays small.
+    """
+    order = Window.partitionBy(*live.KEY).orderBy("ingested_at")
+    active = F.coalesce("is_active", F.lit(False))
+    salary = F.struct("salary_min", "salary_max")
+    steps = polls.select(*live.KEY, "ingested_at", active.alias("active"), F.lag(active).over(order).alias("before"),
+                         (~F.lag(salary).over(order).eqNullSafe(salary) & (F.row_number().over(order) > 1)).alias("repriced"))
+    began_to_rest = ~F.col("active") & F.coalesce("before", F.lit(True))
+    lives = steps.groupBy(*live.KEY).agg(
+        F.count("*").cast("int").alias("polls"), F.min("ingested_at").alias("first_seen"),
+        F.max("ingested_at").alias("last_seen"), F.max_by("active", "ingested_at").alias("is_open"),
+        F.max(F.when(began_to_rest, F.col("ingested_at"))).alias("rested"),
+        F.count_if(F.col("active") & ~F.col("before")).cast("int").alias("reopenings"),
+        F.count_if("repriced").cast("int").alias("salary_changes"))
+    closed = F.when(~F.col("is_open"), F.col("rested"))
+    days = (F.unix_micros(F.coalesce(closed, "last_seen")) - F.unix_micros("first_seen")) / 86.4e9
+    return lives.select(*live.KEY, "polls", "first_seen", "last_seen", "is_open", closed.alias("closed_at"), "reopenings",
+                        days.alias("days_listed"), "salary_changes")
+
+
+def posting_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each live posting was listed, when it closed, and how often it reopened or changed its salary."""
+    return lifecycles(distinct_polls(spark, data_dir))
+
+
 # ---------------------------------------------------------------- the same queries in DuckDB SQL, used as checks
 
 _POLLS_SQL = """
@@ -379,6 +410,20 @@ FROM ({_hours_sql(False)}) GROUP BY skill
 """
 
 LIVE_JOBS_MERGE_SQL = _MERGED_SQL
+POSTING_LIFECYCLE_SQL = f"""
+WITH p AS (SELECT *, coalesce(is_active, false) AS active,
+                  row_number() OVER (PARTITION BY source, source_id ORDER BY ingested_at) AS i FROM ({_POLLS_SQL})),
+s AS (SELECT a.*, b.active AS before, b.i IS NOT NULL AND (a.salary_min IS DISTINCT FROM b.salary_min
+                                                           OR a.salary_max IS DISTINCT FROM b.salary_max) AS repriced
+      FROM p a LEFT JOIN p b ON a.source = b.source AND a.source_id = b.source_id AND a.i = b.i + 1),
+g AS (SELECT source, source_id, count(*) AS polls, min(ingested_at) AS first_seen, max(ingested_at) AS last_seen,
+             arg_max(active, i) AS is_open, max(CASE WHEN active THEN i ELSE 0 END) AS last_active,
+             count(*) FILTER (WHERE active AND NOT before) AS reopenings,
+             count(*) FILTER (WHERE repriced) AS salary_changes FROM s GROUP BY source, source_id)
+SELECT g.source, g.source_id, g.polls, first_seen, last_seen, is_open, p.ingested_at AS closed_at, reopenings,
+       date_diff('microsecond', first_seen, coalesce(p.ingested_at, last_seen)) / 86.4e9 AS days_listed, salary_changes
+FROM g LEFT JOIN p ON p.source = g.source AND p.source_id = g.source_id AND p.i = g.last_active + 1
+"""
 LIVE_SKILL_COUNTERS_SQL = _COUNTERS_SQL
 HOURLY_SKILL_COUNTS_SQL = f"""
 SELECT hour AS window_start, hour + INTERVAL 1 HOUR AS window_end, skill, rows AS postings FROM ({_hours_sql(True)})

@@ -17,9 +17,13 @@ from talentlake.functions import dims
 from talentlake.functions.rules import lookup
 from talentlake.functions.text import bind, squeeze_ws, title_letter_runs, ws_trim
 from talentlake.operators.dictionary import collect_keys, contained_keys, word_boundary_pattern
+from talentlake.operators.dedupe import newest_per_key
 from talentlake.operators.joins import is_small, join_dimension
+from talentlake.operators.ranks import numbered
 from talentlake.plans import silver
+from talentlake.session import checkpoint_root, scratch_path
 from talentlake.sources import landing
+from talentlake.sources.sinks import TableStore
 from talentlake.tables import read_table
 
 DEFAULT_TARGET_ROLE = "Data Engineer"
@@ -226,10 +230,14 @@ def _user_skills(spark, data_dir, as_of=None, texts=None):
     return parsed.select("resume_id", "raw_text", F.transform(found, lambda k: normalize_skill(k)).alias("user"))
 
 
+def ranked_roles(user: Column, text: Column, profiles: list) -> Column:
+    """Array of (role, ratio), best role first."""
+    return F.array_sort(role_scores(user, text, profiles), lambda a, b: F.when(a["ratio"] > b["ratio"], -1)
+                        .when(a["ratio"] < b["ratio"], 1).when(a["role"] < b["role"], -1).when(a["role"] > b["role"], 1).otherwise(0))
+
+
 def match_roles(users: DataFrame, profiles: list, k: int = 5) -> DataFrame:
-    scores = role_scores(F.col("user"), F.col("raw_text"), profiles)
-    ordered = F.array_sort(scores, lambda a, b: F.when(a["ratio"] > b["ratio"], -1).when(a["ratio"] < b["ratio"], 1)
-                           .when(a["role"] < b["role"], -1).when(a["role"] > b["role"], 1).otherwise(0))
+    ordered = ranked_roles(F.col("user"), F.col("raw_text"), profiles)
     top = users.select("resume_id", F.posexplode(F.slice(ordered, 1, k)).alias("i", "r"))
     return top.select("resume_id", (F.col("i") + 1).alias("rank"), F.col("r.role").alias("role"),
                       F.col("r.ratio").alias("ratio"),
@@ -264,6 +272,48 @@ def missing_skills(spark: SparkSession, data_dir: str, role: str = DEFAULT_TARGE
     return missing_for_role(users, profiles[0], k)
 
 
+# ---------------------------------------------------------------- history of analyses
+
+def analysed(uploads: DataFrame, taxonomy: DataFrame, profiles: list) -> DataFrame:
+    """Each upload with the skills, education, experience and best role found in its text; null texts have none."""
+    keys = collect_keys(taxonomy, "key")
+    if keys is None:
+        raise ValueError("skill taxonomy too large to match per row")
+    known = F.col("raw_text").isNotNull()
+    found = uploads.withColumn("keys", matched_keys(F.col("raw_text"), keys, uploads.sparkSession))
+    best = ranked_roles(F.transform("keys", lambda k: normalize_skill(k)), F.col("raw_text"), profiles)
+    read = found.select(
+        "resume_id", F.coalesce("user_id", F.lit("guest_default")).alias("user_id"),
+        F.coalesce("file_name", F.lit("unknown")).alias("file_name"), "uploaded_at",
+        F.when(known, silver.education_level(F.col("raw_text"))).alias("education_level"),
+        silver.years_of_experience(F.col("raw_text")).alias("years_of_experience"),
+        F.when(known, F.try_element_at(best, F.lit(1))["role"]).alias("best_role"), F.when(known, F.col("keys")).alias("keys"))
+    checkpoint_root(uploads.sparkSession)
+    read = read.checkpoint()
+    names = join_dimension(read.select("resume_id", F.explode("keys").alias("key")), taxonomy, "key").groupBy("resume_id").agg(
+        F.sort_array(F.collect_set("skill_name")).alias("skills"))
+    return read.join(names, "resume_id", "left").select(
+        "user_id", "resume_id", "file_name", "uploaded_at",
+        F.coalesce("skills", F.array().cast("array<string>")).alias("skills"), "education_level", "years_of_experience", "best_role")
+
+
+def resume_history(spark: SparkSession, data_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
+    """All analysed resumes of each guest, newest upload first.
+
+    Analyses are kept in table ``resume_history``. A run analyses only resumes that the table does not
+    hold yet and adds each once; earlier analyses stay as they were. Positions follow from the whole table.
+    """
+    store = store or TableStore(spark, scratch_path(spark, "history"))
+    uploads = landing.land_resume_documents(spark, data_dir)
+    if store.exists("resume_history"):
+        uploads = uploads.join(store.read("resume_history").select("resume_id"), "resume_id", "left_anti")
+    new = analysed(uploads, _taxonomy(spark, data_dir, as_of), role_profiles(spark, data_dir))
+    store.merge("resume_history", new, ["resume_id"], ["resume_id"], lambda rows: newest_per_key(rows, ["resume_id"], ["uploaded_at"]))
+    rows = numbered(store.read("resume_history"), "user_id", [F.desc("uploaded_at"), F.asc("resume_id")], "position")
+    return rows.select("user_id", "position", "resume_id", "file_name", "uploaded_at", "skills", "education_level",
+                       "years_of_experience", "best_role")
+
+
 # ---------------------------------------------------------------- certificates
 
 def certificate_key(name: Column) -> Column:
@@ -401,6 +451,17 @@ SELECT resume_id, CAST(i AS INTEGER) AS rank, {_TITLE_RUNS_SQL.format(x="m[i].s"
 FROM c, range(1, 11) t(i) WHERE i <= len(m)
 """
 
+RESUME_HISTORY_SQL = f"""
+WITH raw AS (SELECT * FROM ({landing.RAW_RESUMES_SQL})),
+long AS (SELECT resume_id, list_sort(list(DISTINCT t.skill_name)) AS skills
+         FROM raw r JOIN ({_TAXONOMY_SQL}) t ON contains(lower(r.raw_text), t.key) AND {_BOUNDED_SQL} GROUP BY resume_id)
+SELECT coalesce(user_id, 'guest_default') AS user_id, resume_id, coalesce(file_name, 'unknown') AS file_name, uploaded_at,
+       CAST(row_number() OVER (PARTITION BY coalesce(user_id, 'guest_default') ORDER BY uploaded_at DESC, resume_id) AS INTEGER)
+         AS position,
+       coalesce(skills, []) AS skills
+FROM raw LEFT JOIN long USING (resume_id)
+"""
+
 CERTIFICATE_RECONCILIATION_SQL = """
 WITH k AS (SELECT resume_id, regexp_replace(lower(regexp_replace(regexp_replace(name, '\\s+', ' ', 'g'),
                   '^\\s+|\\s+$', '', 'g')), ' certification$', '') AS name_key, listed_on, issuer FROM certifications),

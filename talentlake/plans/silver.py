@@ -187,6 +187,10 @@ def education_level(text: Column) -> Column:
     return expr.otherwise("Not Specified")
 
 
+def years_of_experience(text: Column) -> Column:
+    return first_match_or_null(text, YEARS_PATTERN, 1).try_cast("int")
+
+
 def parse_resumes(raw_resumes: DataFrame) -> DataFrame:
     """Raw resumes → parsed resumes; texts under 200 or over 50,000 characters are removed."""
     text = F.col("raw_text")
@@ -197,7 +201,7 @@ def parse_resumes(raw_resumes: DataFrame) -> DataFrame:
         first_match_or_null(text, EMAIL_PATTERN).alias("email"),
         first_match_or_null(text, PHONE_PATTERN).alias("phone"),
         education_level(text).alias("education_level"),
-        first_match_or_null(text, YEARS_PATTERN, 1).try_cast("int").alias("years_of_experience"),
+        years_of_experience(text).alias("years_of_experience"),
         F.regexp_replace(F.regexp_replace(text, r"[^A-Za-z0-9_\s.,\-]", ""), r"\s+", " ").alias("text_cleaned"),
         "file_name",
         "file_size",

@@ -9,14 +9,17 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions.text import split_entries, ws_trim
 from talentlake.operators.dedupe import newest_per_key
+from talentlake.operators.joins import join_dimension
+from talentlake.operators.quantiles import by_rank
 from talentlake.plans import live, models, salaries, silver
-from talentlake.session import checkpoint_root
+from talentlake.session import checkpoint_root, scratch_path
 from talentlake.sources import landing
+from talentlake.sources.sinks import TableStore, written
 from talentlake.tables import as_of_column, read_table
 
 # ---------------------------------------------------------------- warehouse and live postings together
@@ -57,6 +60,56 @@ def combined_training_set(spark: SparkSession, data_dir: str, as_of=None, days:
     return joined_postings(landing.land_job_documents(spark, data_dir), polls)
 
 
+# ---------------------------------------------------------------- training and test rows with equal shares of each label
+
+def split_by_label(rows: DataFrame, share: float = 0.2, seed: int = 42, least: int = 20) -> DataFrame:
+    """``rows`` (job_id, label, ...) with a ``split``: ``share`` of each label's rows are 'test', the others 'train'.
+
+    Shares are rounded half up, and labels with fewer than ``least`` rows are left out. Each row draws a
+    number from its id and the seed, and the smallest numbers of a label are its test rows, so the split
+    does not depend on order or partitions. Rows that repeat an id draw apart.
+    """
+    checkpoint_root(rows.sparkSession)
+    copy = F.row_number().over(Window.partitionBy("job_id").orderBy(*[c for c in rows.columns if c != "job_id"]))
+    # 52 bits, which a double holds exactly.
+    drawn = rows.withColumn("_draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "job_id", copy), 12)).checkpoint()
+    cuts = by_rank(drawn, ["label"], "_draw", [share]).where(F.col("size") >= least).select(
+        "label", F.col("quantiles")[0].alias("_cut"),
+        (F.floor(F.col("size") * share + 0.5) == F.ceil(F.col("size") * share)).alias("_with_cut"))
+    test = (F.col("_draw") < F.col("_cut")) | ((F.col("_draw") == F.col("_cut")) & F.col("_with_cut"))
+    return join_dimension(drawn, cuts, "label").select(*rows.columns, F.when(test, "test").otherwise("train").alias("split"))
+
+
+def standardised(rows: DataFrame, features: list[str], store: TableStore) -> DataFrame:
+    """``rows`` with their features less the mean, by the standard deviation, both of the 'train' rows alone.
+
+    A feature that never differs becomes 0. Table ``feature_scale`` keeps both per feature for later scoring.
+    """
+    train = rows.where("split = 'train'")
+    scale = train.agg(*[f(c).alias(f"{n}_{c}") for c in features for n, f in (("mean", F.avg), ("deviation", F.stddev_pop))])
+    table = written(rows.sparkSession, "feature_scale", scale.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(f"mean_{c}").alias("mean"), F.col(f"deviation_{c}").alias("deviation"))
+        for c in features]))), store)
+    known = {r.feature: r for r in table.collect()}
+    return rows.withColumns({c: F.when(F.lit(bool(known[c].deviation)), (F.col(c) - F.lit(known[c]["mean"])) / F.lit(known[c].deviation))
+                             .otherwise(0.0) for c in features})
+
+
+POSTING_SIZES = ["title_length", "description_length", "skill_count", "salary_midpoint"]
+
+
+def stratified_training_split(spark: SparkSession, data_dir: str, seed: int = 42, store: TableStore | None = None) -> DataFrame:
+    """Postings with a valid salary as training and test rows, with equal role shares and standardised features."""
+    raw = salaries.with_role_category(landing.land_job_documents(spark, data_dir)).where(
+        "salary_min > 0 and salary_max > 0 and salary_min <= salary_max")
+    middle = (silver.to_usd(F.col("salary_min"), F.col("currency")) + silver.to_usd(F.col("salary_max"), F.col("currency"))) / 2
+    rows = raw.select("job_id", F.col("role_category").alias("label"),
+                      *[F.coalesce(F.length(c), F.lit(0)).cast("double").alias(f"{c}_length") for c in ("title", "description")],
+                      F.size(split_entries("requirements")).cast("double").alias("skill_count"), middle.alias("salary_midpoint"))
+    store = store or TableStore(spark, scratch_path(spark, "training-split"))
+    return standardised(split_by_label(rows, seed=seed), POSTING_SIZES, store).select("job_id", "label", "split", *POSTING_SIZES)
+
+
 # ---------------------------------------------------------------- salary model, retrained in versions
 
 def retrain_pipeline() -> Pipeline:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from talentlake.functions.dims import SKILL_DICTIONARY
 from talentlake.sources import schemas
+from talentlake.sources.sinks import TableStore, written
 from talentlake.tables import read_table, spread
 from talentlake.session import prepare
 
@@ -87,6 +88,50 @@ def flatten_job_documents(docs: DataFrame, dictionary: Sequence[str] = SKILL_DIC
     )
 
 
+def typed_value(doc: Column, path: str, kind: str) -> Column:
+    """The value at ``path`` of a parsed JSON document; null where it is missing or no text or number as ``kind`` asks."""
+    part = F.try_variant_get(doc, path, "variant")
+    fits = F.schema_of_variant(part).rlike("^STRING" if kind == "string" else "^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    return F.when(fits, F.try_variant_get(doc, path, kind))
+
+
+def job_document_of(doc: Column) -> Column:
+    """A parsed JSON job document as a struct like the rows of the bronze table.
+
+    Company and location may be objects with a ``display_name`` or plain names. A value of the wrong
+    type becomes null and costs no other value.
+    """
+    def text(path: str) -> Column:
+        return typed_value(doc, f"$.{path}", "string")
+
+    def named(path: str) -> Column:
+        return F.struct(F.coalesce(text(f"{path}.display_name"), text(path)).alias("display_name")).alias(path.split(".")[-1])
+
+    plain = ("id", "title", "description", "redirect_url", "created", "currency", "contract_time")
+    return F.struct(
+        text("doc_id").alias("doc_id"),
+        F.struct(*[text(f"data.{c}").alias(c) for c in plain], named("data.company"), named("data.location"),
+                 F.struct(text("data.category.label").alias("label")).alias("category"),
+                 *[typed_value(doc, f"$.data.{c}", "double").alias(c) for c in ("salary_min", "salary_max")]).alias("data"),
+        F.struct(text("metadata.source").alias("source")).alias("metadata"),
+        F.try_to_timestamp(text("inserted_at")).alias("inserted_at"))
+
+
+def land_json_texts(texts: DataFrame, store: TableStore, dictionary: Sequence[str] = SKILL_DICTIONARY) -> DataFrame:
+    """Land JSON job documents, one per row of column ``value``, as table ``raw_jobs``; returns that table.
+
+    Texts that are no complete JSON object, or name no document id, go unchanged to table
+    ``raw_jobs_quarantine`` with a reason. None of them stops the load, and every text is in one of both.
+    """
+    parsed = texts.select("value", F.try_parse_json("value").alias("doc"))
+    whole = F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False)) & F.rtrim("value").endswith("}")
+    reason = F.when(~whole, "no complete JSON object").when(typed_value(F.col("doc"), "$.doc_id", "string").isNull(), "no doc_id")
+    judged = parsed.withColumn("reason", reason)
+    written(texts.sparkSession, "raw_jobs_quarantine", judged.where("reason is not null").select("value", "reason"), store)
+    docs = judged.where("reason is null").select(job_document_of(F.col("doc")).alias("row")).select("row.*")
+    return written(texts.sparkSession, "raw_jobs", flatten_job_documents(docs, dictionary), store)
+
+
 def flatten_skill_documents(docs: DataFrame) -> DataFrame:
     """Bronze skill documents → raw skills (one row per document, blanks and repeats kept)."""
     d = F.col("data")
