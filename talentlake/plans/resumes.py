@@ -8,6 +8,8 @@ join and no shuffle of resumes.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,6 +82,56 @@ def resume_skill_ngrams(spark: SparkSession, data_dir: str, keywords: Sequence[s
     return skill_ngrams(landing.land_resume_documents(spark, data_dir), keywords)
 
 
+# ---------------------------------------------------------------- structure as a tracking system reads it
+
+# Sections of a resume and the words that tell of them.
+SECTION_WORDS: dict[str, tuple[str, ...]] = {
+    "contact": ("email", "phone", "linkedin", "github", "@"),
+    "summary": ("summary", "objective", "profile", "about"),
+    "experience": ("experience", "work history", "employment"),
+    "education": ("education", "academic", "degree", "university", "college"),
+    "skills": ("skills", "competencies", "expertise"),
+    "projects": ("projects", "portfolio", "work samples"),
+    "certifications": ("certifications", "certificates", "licenses"),
+    "achievements": ("achievements", "awards", "accomplishments", "honors"),
+}
+# Verbs that tell of something done.
+ACTION_VERBS = (
+    "achieved", "administered", "analyzed", "architected", "automated", "built", "collaborated", "created", "delivered",
+    "designed", "developed", "directed", "drove", "enhanced", "established", "executed", "generated", "implemented",
+    "improved", "increased", "initiated", "launched", "led", "managed", "optimized", "orchestrated", "organized",
+    "pioneered", "planned", "produced", "reduced", "redesigned", "resolved", "spearheaded", "streamlined", "transformed",
+    "upgraded")
+# Results in numbers: shares, money, spans of time, people, factors, large numbers, changes.
+METRIC_PATTERNS = (
+    r"\d+%", r"\$\d+[kmb]?", r"\d+\+?\s*(years?|months?|weeks?)", r"\d+\+?\s*(users?|customers?|clients?)", r"\d+x",
+    r"\d+\s*(million|thousand|billion)", r"(increased?|reduced?|improved?)\s+by\s+\d+")
+
+
+def structure_of(text: Column) -> Column:
+    """Struct of a lower-case text's sections, number of different action verbs, and number of metrics."""
+    def measured(low: Column) -> Column:
+        sections = F.array(*[F.when(functools.reduce(operator.or_, [low.contains(w) for w in words]), name)
+                             for name, words in SECTION_WORDS.items()])
+        verbs = rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(ACTION_VERBS)})(?![\p{{L}}\p{{N}}_])"
+        return F.struct(
+            F.array_compact(sections).alias("sections_found"),
+            F.size(F.array_distinct(F.regexp_extract_all(low, F.lit(verbs), 0))).alias("action_verbs"),
+            functools.reduce(operator.add, [F.regexp_count(low, F.lit(p)) for p in METRIC_PATTERNS]).alias("metrics"))
+
+    return bind(text, measured)
+
+
+def resume_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a tracking system sees in each resume: sections, action verbs, metrics, length and contact data."""
+    text = F.col("raw_text")
+    rows = landing.land_resume_documents(spark, data_dir).where(text.isNotNull())
+    return rows.select("resume_id", structure_of(F.lower(text)).alias("s"), F.size(words_of(text)).alias("word_count"),
+                       text.rlike(silver.EMAIL_PATTERN).alias("has_email"), text.rlike(silver.PHONE_PATTERN).alias("has_phone")
+                       ).select("resume_id", "s.sections_found", F.size("s.sections_found").alias("sections"), "s.action_verbs",
+                                "s.metrics", "word_count", "has_email", "has_phone")
+
+
 # ---------------------------------------------------------------- skill extraction against the taxonomy
 
 def taxonomy_of(skills: DataFrame) -> DataFrame:

@@ -124,7 +124,9 @@ def land_json_texts(texts: DataFrame, store: TableStore, dictionary: Sequence[st
     ``raw_jobs_quarantine`` with a reason. None of them stops the load, and every text is in one of both.
     """
     parsed = texts.select("value", F.try_parse_json("value").alias("doc"))
-    whole = F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False)) & F.rtrim("value").endswith("}")
+    # The parser stops after the first value, so what follows it is found by counting values.
+    one = F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1
+    whole = F.coalesce(one & F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False))
     reason = F.when(~whole, "no complete JSON object").when(typed_value(F.col("doc"), "$.doc_id", "string").isNull(), "no doc_id")
     judged = parsed.withColumn("reason", reason)
     written(texts.sparkSession, "raw_jobs_quarantine", judged.where("reason is not null").select("value", "reason"), store)

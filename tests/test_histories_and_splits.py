@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,21 @@ def test_history_keeps_earlier_analyses_and_adds_new_resumes_once(spark, tmp_pat
     assert {(r.resume_id, r.position, tuple(r.skills)) for r in later} == {("r2", 1, ("Knives",)), ("r1", 2, ()), ("r0", 3, ("Knives",))}
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_structure_equals_a_count_in_python(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    texts = {r.resume_id: r.raw_text for r in landing.land_resume_documents(spark, data).where("raw_text is not null").collect()}
+    found = resumes.resume_structure(spark, data).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        low = texts[r.resume_id].lower()
+        assert r.sections_found == [s for s, words in resumes.SECTION_WORDS.items() if any(w in low for w in words)]
+        assert r.action_verbs == len(set(re.split(r"\W+", low)) & set(resumes.ACTION_VERBS))
+        assert r.metrics == sum(len(re.findall(p, low, re.ASCII)) for p in resumes.METRIC_PATTERNS)
+        assert (r.sections, r.word_count) == (len(r.sections_found), len(re.findall(r"[^ \t\n\x0b\f\r]+", low)))
+    assert any(r.action_verbs for r in found) and any(r.metrics for r in found)
+
+
 def test_split_has_equal_shares_and_ignores_order(spark):
     rows = spark.createDataFrame([(f"j{i}", "abc"[i % 3] if i < 300 else "d", float(i % 7), 5.0) for i in range(322)]
                                  + [("same", "rare", 1.0, 5.0)] * 19, "job_id string, label string, x double, y double")
@@ -89,7 +105,7 @@ def test_json_texts_are_landed_or_kept_in_quarantine(spark, tmp_path):
     whole = {"doc_id": "1", "data": {"title": "Cook", "company": {"display_name": "Inn"}, "location": "Rome", "salary_min": 5,
                                      "salary_max": "n/a", "category": None, "description": "python", "created": 7},
              "metadata": {"source": "board"}, "inserted_at": "2025-01-02T03:04:05.000006Z"}
-    broken = [json.dumps(whole)[:60], "", None, "[1]", "5", json.dumps(whole) + " {\"x\"", json.dumps({"data": whole["data"]})]
+    broken = [json.dumps(whole)[:60], "", None, "[1]", "5", json.dumps(whole) + " {\"x\"", json.dumps(whole) * 2, json.dumps({"data": whole["data"]})]
     texts = [json.dumps(whole), json.dumps({"doc_id": "2"}), json.dumps({"doc_id": "3", "data": "text", "inserted_at": "never"})]
     store = TableStore(spark, str(tmp_path))
     landed = {r.job_id: r for r in landing.land_json_texts(
