@@ -17,7 +17,7 @@ from talentlake.functions.text import is_blank, ws_trim
 from talentlake.operators import quantiles
 from talentlake.plans.salaries import ROLE_CATEGORY_SQL, with_role_category
 from talentlake.session import scratch_path
-from talentlake.sources import landing
+from talentlake.sources import landing, schemas
 from talentlake.sources.sinks import TableStore, written
 from talentlake.tables import read_table
 
@@ -272,6 +272,24 @@ def _blank_sql(x: str) -> str:
     return f"({x} IS NULL OR regexp_replace({x}, '\\s', '', 'g') = '')"
 
 
+def _null_profile_sql(name: str, schema: T.StructType, source: str) -> str:
+    def column(field: T.StructField) -> str:
+        c = field.name
+        blank = f"{c} IS NOT NULL AND {_blank_sql(c)}" if field.dataType == T.StringType() else "false"
+        zero = f"{c} = 0" if isinstance(field.dataType, T.NumericType) else "false"
+        return (f"SELECT '{name}' AS table_name, '{c}' AS column_name, count(*) AS total_rows, "
+                f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) FILTER (WHERE {blank}) AS blank_count, "
+                f"count(*) FILTER (WHERE {zero}) AS zero_count, "
+                f"count(*) FILTER (WHERE NOT ({c} IS NULL OR {blank} OR {zero})) AS filled FROM ({source})")
+
+    return " UNION ALL ".join(map(column, schema.fields))
+
+
+NULL_PROFILE_SQL = " UNION ALL ".join([
+    _null_profile_sql("raw_jobs", schemas.RAW_JOBS_SCHEMA, landing.RAW_JOBS_SQL),
+    _null_profile_sql("raw_skills", schemas.RAW_SKILLS_SCHEMA, landing.RAW_SKILLS_SQL),
+    _null_profile_sql("raw_resumes", schemas.RAW_RESUMES_SCHEMA, landing.RAW_RESUMES_SQL)])
+
 JOBS_QUALITY_REPORT_SQL = f"""
 WITH raw AS ({landing.RAW_JOBS_SQL})
 SELECT count(*) AS total_rows, count(DISTINCT job_id) AS unique_jobs,
