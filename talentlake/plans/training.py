@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
@@ -200,17 +202,18 @@ def compare_classifiers(people: DataFrame, folds: int = 5) -> tuple[DataFrame, P
     spark = people.sparkSession
     checkpoint_root(spark)
     prepare = Pipeline(stages=models.career_pipeline().getStages()[:-1]).fit(people)
-    # Text work is settled before training, which then reads few and full partitions.
+    # Text work is settled before training. The folds keep these partitions, so every fit runs on all of them.
+    people = models.sized_for_training(people)
     rows = prepare.transform(people).select("person_id", "label_text", "label", "features").withColumn(
         "fold", F.pmod("person_id", F.lit(folds)).cast("int")).checkpoint()
     labels, kinds = prepare.stages[0].labels, career_classifiers()
     names = F.array(*map(F.lit, labels))
-    parts = []
-    for fold in [r.fold for r in rows.select("fold").distinct().orderBy("fold").collect()]:
-        train, scored = models.sized_for_training(rows.where(F.col("fold") != fold)), rows.where(F.col("fold") == fold)
+
+    def predicted(fold: int) -> DataFrame:
+        train, scored = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
         if train.isEmpty():
             raise ValueError("people of at least two folds are needed")
-        for classifier in kinds.values():
+        for classifier in career_classifiers().values():
             scored = classifier.fit(train).transform(scored)
         chances = {name: vector_to_array(f"probability_{name}") for name in kinds}
         total = None
@@ -218,7 +221,12 @@ def compare_classifiers(people: DataFrame, folds: int = 5) -> tuple[DataFrame, P
             total = chance if total is None else F.zip_with(total, chance, lambda x, y: x + y)
         best = [F.struct(F.lit(name).alias("model"), F.element_at(names, F.array_position(c, F.array_max(c)).cast("int")).alias(
             "predicted_role")) for name, c in (chances | {"vote": total}).items()]
-        parts.append(scored.select("person_id", "fold", F.col("label_text").alias("actual_role"), F.inline(F.array(*best))).checkpoint())
+        return scored.select("person_id", "fold", F.col("label_text").alias("actual_role"), F.inline(F.array(*best))).checkpoint()
+
+    # Folds do not depend on each other. One fit is a long row of short jobs, which alone leaves most cores idle.
+    with ThreadPoolExecutor(folds) as pool:
+        found = [r.fold for r in rows.select("fold").distinct().orderBy("fold").collect()]
+        parts = [task.result() for task in [pool.submit(inheritable_thread_target(spark)(predicted), fold) for fold in found]]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -227,9 +235,8 @@ def compare_classifiers(people: DataFrame, folds: int = 5) -> tuple[DataFrame, P
         counts[r.model][r.actual_role, r.predicted_role] = r["count"]
     scores = {name: weighted_scores(c) for name, c in counts.items()}
     selected = min(scores, key=lambda name: (-scores[name]["accuracy"], name))
-    whole = models.sized_for_training(rows)
     members = [kinds[selected]] if selected in kinds else list(kinds.values())
-    fitted = PipelineModel([*prepare.stages, *[c.fit(whole) for c in members]])
+    fitted = PipelineModel([*prepare.stages, *[c.fit(rows) for c in members]])
     return out.withColumn("selected", F.col("model") == selected), fitted, {"selected": selected, "scores": scores}
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from talentlake.plans import models, training
@@ -55,6 +57,25 @@ def test_every_person_is_predicted_by_models_that_never_saw_them(spark):
     assert model.transform(frame).count() == 121
 
 
+def test_folds_are_fitted_at_the_same_time(spark, monkeypatch):
+    both, waited = threading.Barrier(2), []
+
+    class Meeting(LogisticRegression):
+        def fit(self, dataset, params=None):
+            if len(waited) < 2:
+                waited.append(True)
+                both.wait(timeout=60)
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(training, "career_classifiers", lambda: {"met": Meeting(
+        maxIter=2, predictionCol="prediction_met", rawPredictionCol="raw_met", probabilityCol="probability_met")})
+    frame = spark.range(20).selectExpr(
+        "id AS person_id", "concat('worker ', id % 2) AS last_title", "concat('role ', id DIV 2 % 2) AS label_text",
+        "'worker' AS all_titles", "array('sql') AS skills", "'none' AS education", "0D AS graduation_year")
+    found, _, _ = training.compare_classifiers(frame, folds=2)
+    assert found.count() == 40
+
+
 def test_weighted_scores_by_hand():
     scores = training.weighted_scores(Counter({("a", "a"): 3, ("a", "b"): 1, ("b", "b"): 1, ("c", "a"): 1}))
     assert scores["accuracy"] == scores["recall"] == pytest.approx(4 / 6)
