@@ -76,6 +76,14 @@ def test_folds_are_fitted_at_the_same_time(spark, monkeypatch):
     assert found.count() == 40
 
 
+def test_training_rows_are_dealt_out_evenly_and_by_content(spark):
+    rows = spark.range(1000).selectExpr("id", "concat('title ', id) AS title")
+    stored = [models.sized_for_training(rows.repartition(n), rows_per_partition=100) for n in (1, 7)]
+    one, other = ([[r.id for r in part] for part in df.rdd.glom().collect()] for df in stored)
+    assert one == other and len(one) == 10 and max(map(len, one)) < 200
+    assert models.sized_for_training(rows.repartition(7)).rdd.getNumPartitions() == 1
+
+
 def test_weighted_scores_by_hand():
     scores = training.weighted_scores(Counter({("a", "a"): 3, ("a", "b"): 1, ("b", "b"): 1, ("c", "a"): 1}))
     assert scores["accuracy"] == scores["recall"] == pytest.approx(4 / 6)
