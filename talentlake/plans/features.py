@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,10 +190,24 @@ POSTING_SIGNALS: dict[str, str] = {
     "team_work": r"\bteams?\b",
     "deadlines": r"\bdeadlines?\b",
 }
+# Every match of a signal's pattern holds one of these words. Looking for them first is far quicker than
+# trying the pattern's word boundary at each character of a text.
+SIGNAL_WORDS: dict[str, tuple[str, ...]] = {
+    "hybrid_work": ("hybrid",), "relocation": ("relocat",), "visa_support": ("visa",), "travel": ("travel",),
+    "on_call": ("on call", "on-call"), "bonus": ("bonus",), "equity": ("equity", "stock option"), "degree_asked": ("degree",),
+    "certificate_asked": ("certifi",), "mentoring": ("mentor",), "client_contact": ("client", "customer"),
+    "team_work": ("team",), "deadlines": ("deadline",),
+}
 CITY_FLAGS = ("bangalore", "bengaluru", "mumbai", "delhi", "hyderabad", "pune", "chennai")
 TITLE_FLAGS = ("senior", "junior", "lead", "manager", "intern")
 
 
+def has_signal(low: Column, name: str) -> Column:
+    """Whether a lower-case text holds a signal of ``POSTING_SIGNALS``."""
+    named = reduce(or_, [low.contains(word) for word in SIGNAL_WORDS[name]])
+    return named & low.rlike(POSTING_SIGNALS[name])
+
+
 def _words(c: Column) -> Column:
     return F.filter(F.split(F.coalesce(c, F.lit("")), r"\s+"), lambda w: w != "")
 
@@ -229,7 +245,7 @@ def wide_features(base: DataFrame, cleaned: DataFrame) -> DataFrame:
         F.length("location_standardized").alias("location_length"),
         (F.col("skill_count") / (F.size(_words(low_all)) + 1)).alias("skill_density"),
     ]
-    cols += [low_td.rlike(pattern).cast("int").alias(f"has_{name}") for name, pattern in POSTING_SIGNALS.items()]
+    cols += [has_signal(low_td, name).cast("int").alias(f"has_{name}") for name in POSTING_SIGNALS]
     for skill in SKILL_FLAGS:
         words = skill.lower().replace("+", "p").replace("#", "sharp")
         safe = "".join(ch if ch.isalnum() else "_" for ch in words).strip("_")

@@ -29,3 +29,13 @@ def test_wide_features_have_unique_columns(spark, tiny, tmp_path):
     wide = features.posting_features_wide(spark, tiny)
     assert len(set(wide.columns)) == len(wide.columns)
     wide.write.parquet(str(tmp_path / "wide"))
+
+
+def test_signals_are_found_as_their_patterns_say(spark):
+    # Texts made up for this test: each signal once, then words that only look like one.
+    texts = ["a hybrid role", "we relocate you", "visas paid", "some travel", "on-call weeks", "on call", "bonuses", "equity",
+             "stock option", "a degree", "certified", "mentoring", "customers", "client", "one team", "deadlines", "hybrids", "steam", ""]
+    low = spark.createDataFrame([(t,) for t in texts], "t string")
+    for name, pattern in features.POSTING_SIGNALS.items():
+        found = low.select(features.has_signal(F.col("t"), name), F.col("t").rlike(pattern)).collect()
+        assert [r[0] for r in found] == [r[1] for r in found] and any(r[0] for r in found)
