@@ -12,10 +12,11 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHOLE_TOKEN = "<|endoftext|>"
 END_ID = 1
 NEIGHBOURS = 16
+#: Closed windows that a task gathers before it hands them on.
+HELD_WINDOWS = 256
 
 
+@lru_cache(maxsize=1)
 def encoding(ranks: bytes):
-    """The byte-level BPE encoding of a file of ranks."""
+    """The byte-level BPE encoding of a file of ranks. A process keeps the last one, for its later tasks."""
     import tiktoken
 
     pairs = (line.split() for line in ranks.splitlines() if line)
@@ -107,6 +111,13 @@ def pack(docs: DataFrame, ranks: bytes, size: int = 2048, open_windows: int = 12
             arrays = [pa.array(c, t) for c, t in zip(columns, types.types)]
             return pa.RecordBatch.from_arrays([*arrays, pa.array([partition // NEIGHBOURS] * len(rows), pa.int64())], names)
 
+        def closed(types: pa.Schema) -> pa.RecordBatch:
+            nonlocal done
+            rows = rows_of(windows.closed, (partition << 32) + done)
+            done += len(windows.closed)
+            windows.closed = []
+            return batch_of(rows, types)
+
         types = None
         for batch in batches:
             types = pa.schema([("doc_id", batch.schema.field(0).type)] + [(c, pa.int64()) for c in names[1:5]]
@@ -118,22 +129,26 @@ def pack(docs: DataFrame, ranks: bytes, size: int = 2048, open_windows: int = 12
                     part = ids[start:start + size]
                     windows.place((doc_id.as_py(), start, len(part), zlib.crc32(part.tobytes()), len(ids))
                                   + (part.astype(np.int32),) * with_ids)
-            yield batch_of(rows_of(windows.closed, (partition << 32) + done), types)
-            done += len(windows.closed)
-            windows.closed = []
+                    if len(windows.closed) == HELD_WINDOWS:
+                        yield closed(types)
         if types is not None:
+            yield closed(types)
             yield batch_of(rows_of([w[2] for w in windows.open], None), types)
 
-    def merged(left: pd.DataFrame) -> pd.DataFrame:
-        windows, first_id = Windows(size, len(left)), (1 << 62) + (int(left.neighbours.iloc[0]) << 32)
-        order = left.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
-        for piece in order[names[:-3]].astype(object).itertuples(index=False, name=None):
-            windows.place(piece)
-        rows = rows_of(windows.closed + [w[2] for w in windows.open], first_id)
-        return pd.DataFrame(rows, columns=names[:-1]).assign(neighbours=0)
+    def merged(left: pa.Table) -> pa.Table:
+        """Place the pieces anew by row number and length alone, so their ids stay in Arrow's compact lists."""
+        windows, first_id = Windows(size, len(left)), (1 << 62) + (left["neighbours"][0].as_py() << 32)
+        order = pc.sort_indices(left.select(names[:3]), [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        for row, length in zip(order.to_pylist(), left["length"].take(order).to_pylist()):
+            windows.place((row, None, length))
+        rows, _, _, sequences, offsets = zip(*rows_of(windows.closed + [w[2] for w in windows.open], first_id))
+        pieces = left.select(names[:-3]).take(pa.array(rows))
+        for name, values in zip(names[-3:], (sequences, offsets, [0] * len(rows))):
+            pieces = pieces.append_column(name, pa.array(values, pa.int64()))
+        return pieces
 
     placed = stored(docs.select("doc_id", "text").mapInArrow(packed, schema), "packing")
-    rest = placed.where("sequence_id is null").groupBy("neighbours").applyInPandas(merged, schema)
+    rest = placed.where("sequence_id is null").groupBy("neighbours").applyInArrow(merged, schema)
     return placed.where("sequence_id is not null").unionByName(rest).drop("neighbours")
 
 

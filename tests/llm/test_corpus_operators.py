@@ -8,11 +8,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from talentlake.llm import (chat, components, embeddings, lines, packing, passages, pieces, pii, quality, sharding,
                             similar)
+from talentlake.session import prepare
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = " ".join(f"w{i}" for i in range(120))
@@ -80,6 +82,13 @@ def test_packing_places_every_token_once(docs, no_docs):
     assert packing.pack(no_docs, ranks).count() == 0
 
 
+def test_tasks_hold_long_texts_in_small_batches_and_one_tokenizer(spark):
+    texts = prepare(spark).range(0, 40, 1, 1).select(F.repeat(F.lit("text "), 100_000).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long")
+    assert max(r.n for r in sizes.collect()) < 6_000_000
+    assert packing.encoding(packing.vocabulary()) is packing.encoding(packing.vocabulary())
+
+
 def test_rank_file_gives_the_ids_of_the_full_tokenizer(docs):
     tokenizers = pytest.importorskip("tokenizers")
     full = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
