@@ -5,6 +5,9 @@ Documents with equal sets are one class, and classes with equal prefixes and siz
 so copies are compared once. Groups that share a prefix element are compared in two rounds: first
 each with the smallest group that holds the element, which already joins large families of near
 copies; then all those that are still apart. Pairs inside a joined family are never listed.
+
+Before whole sets are compared, each is known by a few bits that tell how far two sets differ at least.
+They take a tenth of a prefix, so many unlike sets that share a chance n-gram cost little to tell apart.
 """
 
 from __future__ import annotations
@@ -72,10 +75,7 @@ def common_ngrams(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def in_order(grams: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The n-grams as sorted numbers whose order all documents share: by hash, then the common ones by rank.
-
-    Their upper halves already tell nearly all of them apart.
-    """
+    """The n-grams as sorted numbers whose order all documents share: by hash, then the common ones by rank."""
     values = (grams >> np.uint64(2)).astype(np.int64)
     if len(common):
         at = np.minimum(np.searchsorted(common, grams.view(np.int64)), len(common) - 1)
@@ -84,8 +84,27 @@ def in_order(grams: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> np.nda
     return np.sort(values)
 
 
+def parities(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Bits that tell whether an odd number of the n-grams falls into each of some buckets, in words of 64.
+
+    Every bit in which two sets differ stands for an n-gram that only one of them holds. There are at least
+    four buckets for each n-gram in which similar sets of this size may differ, and a power of two of words,
+    so half of the words laid over the other half are the bits for half as many buckets.
+    """
+    apart = 2 * len(grams) * (100 - percent) / (100 + percent)
+    buckets = 64 << max(0, math.ceil(math.log2(max(apart, 1) / 16)))
+    odd = np.bincount((grams & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def lists(parts: list[np.ndarray]) -> pa.ListArray:
+    """One list of longs for each part."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(p) for p in parts]), pa.int32()),
+                                    pa.array(np.concatenate(parts) if parts else np.empty(0, np.int64)))
+
+
 def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n, check_a, check_b, prefix): set size, two checksums that tell sets apart, first elements."""
+    """(doc_id, n, check_a, check_b, prefix, marks): set size, two checksums that tell sets apart, first elements, parities."""
     listed = common_ngrams(docs, width)
     order = np.argsort(listed)
     shipped = docs.sparkSession.sparkContext.broadcast((listed[order], order))
@@ -93,21 +112,20 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def begun(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, ranks = shipped.value
         for batch in batches:
-            n, checks, parts = [], [], []
+            n, checks, parts, marks = [], [], [], []
             for _, grams in ngram_sets(batch.column(1), width):
                 n.append(len(grams))
                 checks.append((grams.sum(dtype=np.uint64), mixed(grams).sum(dtype=np.uint64)))
                 least = -(-percent * len(grams) // 100)
                 parts.append(in_order(grams, common, ranks)[:len(grams) - least + 1 if len(grams) else 0])
+                marks.append(parities(grams, percent))
             checks = np.array(checks, np.uint64).reshape(-1, 2).view(np.int64)
-            bounds = pa.array(np.cumsum([0] + [len(p) for p in parts]), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(checks[:, 0]), pa.array(checks[:, 1]),
-                 pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(parts) if parts else np.empty(0, np.int64)))],
-                ["doc_id", "n", "check_a", "check_b", "prefix"])
+                [batch.column(0), pa.array(n, pa.int64()), pa.array(checks[:, 0]), pa.array(checks[:, 1]), lists(parts),
+                 lists(marks)], ["doc_id", "n", "check_a", "check_b", "prefix", "marks"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        begun, "doc_id long, n long, check_a long, check_b long, prefix array<long>")
+        begun, "doc_id long, n long, check_a long, check_b long, prefix array<long>, marks array<long>")
 
 
 def whole_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -128,71 +146,65 @@ def enough(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (a + b - shared)
 
 
-def upper_halves(prefix: str) -> Column:
-    """The prefix in half the bytes. Order stays, and equal elements stay equal."""
-    return F.transform(prefix, lambda x: F.shiftright(x, 32).cast("int"))
+def halved(marks: str) -> Column:
+    """The parities for half as many buckets."""
+    half = (F.size(marks) / 2).cast("int")
+    return F.zip_with(F.slice(marks, 1, half), F.slice(marks, half + 1, half), lambda x, y: x.bitwiseXOR(y))
 
 
 def could_link(percent: int) -> Column:
-    """True where sets may be similar by their sizes and the upper halves of their prefixes.
+    """True where sets may be similar by their sizes and parities.
 
-    Before the smaller of the two last prefix elements both sets are known; from it on they share at
-    most what the shorter rest holds. Elements that only halves make equal can add to the bound, never
-    take from it: what one prefix loses by them is added to the common elements.
+    Sets of sizes ``a`` and ``b`` that differ in at least ``d`` elements share at most half of ``a + b - d``.
+    Parities of more than twice as many buckets are not compared; such pairs may be similar.
     """
-    end = F.least(F.element_at("prefix_a", -1), F.element_at("prefix_b", -1))
-    before = [F.filter(f"prefix_{s}", lambda x: x < end) for s in "ab"]
-    rest = [F.col(f"n_{s}") - F.size(x) for s, x in zip("ab", before)]
-    merged = F.size(before[0]) - F.size(F.array_distinct(before[0]))
-    return enough(F.size(F.array_intersect(*before)) + merged + F.least(*rest), F.col("n_a"), F.col("n_b"), percent)
+    a, b = (F.when(F.size(f"marks_{s}") > F.size(f"marks_{t}"), halved(f"marks_{s}")).otherwise(F.col(f"marks_{s}"))
+            for s, t in ("ab", "ba"))
+    apart = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    shared = F.floor((F.col("n_a") + F.col("n_b") - F.coalesce(apart, F.lit(0))) / 2)
+    return enough(F.least(shared, "n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent)
 
 
-TILE_ROWS, TILE_ELEMENTS = 512, 1 << 18
-TILE = ("family long, tile long, low long, high long, rows binary, elements binary, "
+TILE_ROWS, TILE_WORDS = 512, 1 << 16
+TILE = ("family long, tile long, low long, high long, rows binary, marks binary, "
         "pairs array<struct<a: long, b: long>>")
 
 
 class Tile:
-    """Ids, set sizes, components and sorted prefixes of some classes."""
+    """Ids, set sizes, components and parities of some classes."""
 
     def __init__(self, row: dict, side: str) -> None:
         self.ids, self.n, self.components, self.lengths = np.frombuffer(row[f"rows_{side}"], np.int64).reshape(4, -1)
-        self.elements = np.frombuffer(row[f"elements_{side}"], np.int64)
-        self.ends = np.cumsum(self.lengths)
-        self.last = self.elements[self.ends - 1]
+        self.marks = np.frombuffer(row[f"marks_{side}"], np.int64)
+
+    def bits(self, length: int, words: int) -> np.ndarray:
+        """0 or 1 for each bucket of the rows with parities of ``length`` words, laid over each other to ``words``."""
+        marks = self.marks[np.repeat(self.lengths == length, self.lengths)].reshape(-1, length // words, words)
+        return np.unpackbits(np.bitwise_xor.reduce(marks, axis=1).view(np.uint8), axis=1).astype(np.float32)
 
-    def rest(self, last: np.ndarray) -> np.ndarray:
-        """For each row and each of ``last``, the elements that follow the smaller of it and the row's own last one."""
-        seen = [np.searchsorted(self.elements[end - length:end], last, "right")
-                for end, length in zip(self.ends, self.lengths)]
-        return self.n[:, None] - np.array(seen)
 
-    def holds(self, vocabulary: np.ndarray) -> np.ndarray:
-        """Rows by elements: 1 where the prefix holds the element."""
-        at = np.minimum(np.searchsorted(vocabulary, self.elements), len(vocabulary) - 1)
-        known = vocabulary[at] == self.elements
-        table = np.zeros((len(self.ids), len(vocabulary)), np.float32)
-        table[np.repeat(np.arange(len(self.ids)), self.lengths)[known], at[known]] = 1
-        return table
+def differing(a: Tile, b: Tile) -> np.ndarray:
+    """Rows of ``a`` by rows of ``b``: how many elements only one of the two sets holds, at least."""
+    least = np.zeros((len(a.ids), len(b.ids)), np.int64)
+    for i in np.unique(a.lengths):
+        for j in np.unique(b.lengths):
+            x, y = a.bits(i, min(i, j)), b.bits(j, min(i, j))
+            least[np.ix_(a.lengths == i, b.lengths == j)] = x.sum(1)[:, None] + y.sum(1) - 2 * (x @ y.T)
+    return least
 
 
 def promising_pairs(a: Tile, b: Tile, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of ids in different components that may be similar by :func:`could_link`'s bound."""
-    common = np.intersect1d(a.elements, b.elements)
-    shared = np.zeros((len(a.ids), len(b.ids)), np.float32)
-    for top in range(0, len(common), 4096):
-        shared += a.holds(common[top:top + 4096]) @ b.holds(common[top:top + 4096]).T
-    most = shared.astype(np.int64) + np.minimum(a.rest(b.last), b.rest(a.last).T)
-    most = np.minimum(most, np.minimum(a.n[:, None], b.n))
-    fits = (100 * most >= percent * (a.n[:, None] + b.n - most)) & (shared > 0) & (a.components[:, None] != b.components)
-    i, j = np.nonzero(fits)
+    total = a.n[:, None] + b.n
+    most = np.minimum((total - differing(a, b)) // 2, np.minimum(a.n[:, None], b.n))
+    i, j = np.nonzero((100 * most >= percent * (total - most)) & (a.components[:, None] != b.components))
     return np.minimum(a.ids[i], b.ids[j]), np.maximum(a.ids[i], b.ids[j])
 
 
 def compared_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Gather rows sorted by (family, n, id) into tiles of one family and list each tile's promising pairs.
 
-    Tiles are bounded in rows and prefix elements. A tile keeps its own content only where its family
+    Tiles are bounded in rows and words of parities. A tile keeps its own content only where its family
     may have others: in this partition, or in the one before or after.
     """
     waiting: list[tuple] = []
@@ -203,23 +215,23 @@ def compared_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
         families, n, ids, components, parts = zip(*waiting)
         waiting.clear()
         rows = np.array([ids, n, components, [len(p) for p in parts]], np.int64).tobytes()
-        elements = np.concatenate(parts).astype(np.int64).tobytes()
+        marks = np.concatenate(parts).astype(np.int64).tobytes()
         whole = families[0] not in (head, before, after) and after is not None
-        inside = Tile({"rows_a": rows, "elements_a": elements}, "a")
+        inside = Tile({"rows_a": rows, "marks_a": marks}, "a")
         pairs = np.unique(np.stack(promising_pairs(inside, inside, percent)), axis=1)
         if pairs.size or not whole:
             found = pa.StructArray.from_arrays([pa.array(x) for x in pairs], ["a", "b"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([families[0]]), pa.array([ids[0]]), pa.array([n[0]]), pa.array([n[-1]]),
-                 pa.array([None if whole else rows], pa.binary()), pa.array([None if whole else elements], pa.binary()),
+                 pa.array([None if whole else rows], pa.binary()), pa.array([None if whole else marks], pa.binary()),
                  pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found)],
-                ["family", "tile", "low", "high", "rows", "elements", "pairs"])
+                ["family", "tile", "low", "high", "rows", "marks", "pairs"])
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns[:4]), batch.column(4)):
             row = (*row[:4], row[4].values.to_numpy())
             head = row[0] if head is None else head
-            if waiting and (waiting[0][0] != row[0] or len(waiting) == TILE_ROWS or size > TILE_ELEMENTS):
+            if waiting and (waiting[0][0] != row[0] or len(waiting) == TILE_ROWS or size > TILE_WORDS):
                 family = waiting[0][0]
                 yield from tile(row[0])
                 before, size = family, 0
@@ -230,7 +242,7 @@ def compared_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
 
 
 class Join:
-    """The stored steps of one similarity join. Prefixes stay in one table and are moved only for classes that need them."""
+    """The stored steps of one similarity join. Prefixes and parities stay in one table and are moved only for classes that need them."""
 
     def __init__(self, docs: DataFrame, width: int, percent: int) -> None:
         self.docs, self.width, self.percent = docs, width, percent
@@ -245,29 +257,29 @@ class Join:
         groups = kept.groupBy("begin", "n").agg(F.min("id").alias("group"))
         #: (id, n, group) of each class; a group is named by its smallest id.
         self.classes = stored(kept.join(groups, ["begin", "n"]).select("id", "n", "group"), "classes")
-        self.prefixes = full.select(F.col("doc_id").alias("id"), "n", "prefix")
+        self.sets = full.select(F.col("doc_id").alias("id"), "n", "prefix", "marks")
 
-    def prefixes_of(self, ids: DataFrame) -> DataFrame:
-        """(id, n, prefix) of the classes whose ids are listed once each."""
-        return join_dimension(self.prefixes, ids, "id", "left_semi")
+    def sets_of(self, ids: DataFrame) -> DataFrame:
+        """(id, n, prefix, marks) of the classes whose ids are listed once each."""
+        return join_dimension(self.sets, ids, "id", "left_semi")
 
     def shared_elements(self) -> DataFrame:
         """(key, group, first): groups holding a prefix element that ``first``, a smaller group, holds too."""
-        held = self.prefixes_of(self.classes.where("id = group").select("id")).select(
+        held = self.sets_of(self.classes.where("id = group").select("id")).select(
             F.explode("prefix").alias("key"), F.col("id").alias("doc_id"), F.lit(0).cast("long").alias("place"))
         return later_copies(held, "shared").select("key", F.col("doc_id").alias("group"), "first")
 
     def promising(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of classes that may be similar by their sizes and, of those left, by their prefixes."""
+        """The pairs (a, b) of classes that may be similar by their sizes and, of those left, by their parities."""
         for side in "ab":
             pairs = pairs.join(self.classes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}")), side)
         fit = enough(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), self.percent)
         pairs = stored(pairs.where(fit).select("a", "b"), "sized-pairs")
         begun = pairs
-        # The smaller ids recur in many pairs, so they come last: each of their prefixes then moves once.
+        # The smaller ids recur in many pairs, so they come last: each of their parities then moves once.
         for side in "ba":
-            begun = begun.join(self.prefixes_of(pairs.select(F.col(side).alias("id")).distinct()).select(
-                F.col("id").alias(side), F.col("n").alias(f"n_{side}"), upper_halves("prefix").alias(f"prefix_{side}")), side)
+            begun = begun.join(self.sets_of(pairs.select(F.col(side).alias("id")).distinct()).select(
+                F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("marks").alias(f"marks_{side}")), side)
         return begun.where(could_link(self.percent)).select("a", "b")
 
     def links(self, pairs: DataFrame) -> DataFrame:
@@ -304,12 +316,15 @@ class Join:
         met = [join_dimension(shared, several.select(F.col("group").alias(side)), side, "left_semi").select("key", "first")
                for side in ("first", "group")]
         heads = met[0].unionByName(met[1]).distinct().select("key", F.col("first").alias("group"), "first")
+        # Most elements are held within one component, so they are left out before rows are doubled for their bands.
+        held = shared.unionByName(heads).join(groups.select("group", "n", "low", "high"), "group")
+        mixed = held.groupBy("key").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most")
+        held = stored(held.join(mixed.select("key"), "key", "left_semi"), "apart")
         # Similar sets lie in the same band of sizes or in neighbouring ones, so each row enters its own band's
         # family and the next one's. A family without rows of its own band repeats the one before it.
         band = F.floor(F.log("n") / math.log(100 / self.percent) * 0.999)
-        holders = (shared.unionByName(heads).join(groups, "group")
-                   .select("*", F.posexplode(F.array(F.xxhash64("first", band), F.xxhash64("first", band + 1)))
-                           .alias("step", "family")))
+        holders = held.select("*", F.posexplode(F.array(F.xxhash64("first", band), F.xxhash64("first", band + 1)))
+                              .alias("step", "family"))
         apart = holders.groupBy("key", "family").agg(F.min("low").alias("least"), F.max("high").alias("most"),
                                                      F.min("step").alias("step"))
         apart = apart.where("least < most and step = 0").select("key", "family")
@@ -317,9 +332,9 @@ class Join:
         alike = groups.where("low < high and size > 2").select(F.col("group").alias("family"), "group")
         rows = stored(families.unionByName(alike).join(members, "group").select("family", "id", "component"),
                       "family-members")
-        rows = rows.join(self.prefixes_of(rows.select("id").distinct()), "id")
+        rows = rows.join(self.sets_of(rows.select("id").distinct()), "id")
         percent = self.percent
-        tiles = stored(rows.select("family", "n", "id", "component", "prefix").repartitionByRange("family", "n", "id")
+        tiles = stored(rows.select("family", "n", "id", "component", "marks").repartitionByRange("family", "n", "id")
                        .sortWithinPartitions("family", "n", "id")
                        .mapInArrow(lambda batches: compared_tiles(batches, percent), TILE), "families")
         inside = tiles.select(F.explode("pairs").alias("pair")).select("pair.*")

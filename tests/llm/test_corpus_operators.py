@@ -155,6 +155,33 @@ def test_similar_documents_equal_all_pairs(spark, docs, no_docs):
     assert similar.similar_documents(no_docs).count() == 0
 
 
+def test_a_few_bits_tell_unlike_sets_apart_and_keep_all_similar_ones(spark):
+    rng = np.random.default_rng(9)
+    sets = []
+    for size in (1, 3, 40, 190, 200, 230, 900):
+        base = rng.integers(0, 2**63, size, np.uint64)
+        for changed in (0, 1, size // 20, size // 12, size // 2):
+            sets.append(np.unique(np.concatenate([base[changed:], rng.integers(0, 2**63, changed, np.uint64)])))
+            sets.append(np.unique(np.concatenate([base, rng.integers(0, 2**63, changed, np.uint64)])))
+    for percent in (50, 85):
+        marks = [similar.parities(s, percent) for s in sets]
+        rows = np.array([range(len(sets)), [len(s) for s in sets], range(len(sets)), [len(m) for m in marks]], np.int64)
+        tile = similar.Tile({"rows_a": rows.tobytes(), "marks_a": np.concatenate(marks).tobytes()}, "a")
+        found = {(a, b) for a, b in zip(*(x.tolist() for x in similar.promising_pairs(tile, tile, percent)))}
+        pairs = [(a, b) for b in range(len(sets)) for a in range(b)]
+        shared = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a, b in pairs}
+        alike = {(a, b): shared[a, b] / (len(sets[a]) + len(sets[b]) - shared[a, b]) for a, b in pairs}
+        assert {p for p in pairs if 100 * alike[p] >= percent} <= found
+        assert not [p for p in found if alike[p] < 0.2 and len(sets[p[0]]) > 3]
+        table = spark.createDataFrame([(a, b, len(sets[a]), len(sets[b]), marks[a].tolist(), marks[b].tolist()) for a, b in pairs],
+                                      "a int, b int, n_a long, n_b long, marks_a array<long>, marks_b array<long>")
+        kept = {(r.a, r.b) for r in table.where(similar.could_link(percent)).collect()}
+        assert {p for p in pairs if 100 * alike[p] >= percent} <= kept
+        assert not [p for p in kept if alike[p] < 0.2 and len(sets[p[0]]) > 3]
+    # A prefix of the largest sets takes 8 bytes for each of 15 % of their elements.
+    assert 5 * max(m.nbytes for m in marks) < 8 * 0.15 * 900
+
+
 def test_documents_link_to_every_member_of_a_group_with_equal_prefixes(spark):
     rows = []
     for k in range(60):  # the first text is like the third only, and the last two mostly have equal prefixes
