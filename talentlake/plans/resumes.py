resume_history: normalise each resume's skills once to rank the roles

Symptom: analysing resumes took 2726 task seconds per GB, nearly all of it in one stage of per-resume expressions.
Evidence: that stage took 109 s of task time for 12,000 resumes. To rank the roles, each resume's skills were normalised again for every skill of every role profile.
Fix: ranked_roles evaluates the skills once per resume and passes the result to the scoring.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1052 -> 448 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 80 -> 19 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 6792 -> 1282 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 420 -> 63 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 1704 -> 321 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 130 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -283,8 +283,9 @@ def _user_skills(spark, data_dir, as_of=None, texts=None):
 
 
 def ranked_roles(user: Column, text: Column, profiles: list) -> Column:
-    """Array of (role, ratio), best role first."""
-    return F.array_sort(role_scores(user, text, profiles), lambda a, b: F.when(a["ratio"] > b["ratio"], -1)
+    """Array of (role, ratio), best role first. ``user`` is evaluated once, not for every skill of every profile."""
+    scores = bind(user, lambda skills: role_scores(skills, text, profiles))
+    return F.array_sort(scores, lambda a, b: F.when(a["ratio"] > b["ratio"], -1)
                         .when(a["ratio"] < b["ratio"], 1).when(a["role"] < b["role"], -1).when(a["role"] > b["role"], 1).otherwise(0))
 
 

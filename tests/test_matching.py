@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from talentlake.operators.dictionary import collect_keys, contained_keys
-from talentlake.plans import features, silver
+from talentlake.plans import features, resumes, silver
 
 
 @pytest.mark.parametrize("more", [0, 1000])
@@ -39,3 +40,17 @@ def test_signals_are_found_as_their_patterns_say(spark):
     for name, pattern in features.POSTING_SIGNALS.items():
         found = low.select(features.has_signal(F.col("t"), name), F.col("t").rlike(pattern)).collect()
         assert [r[0] for r in found] == [r[1] for r in found] and any(r[0] for r in found)
+
+
+def test_skills_are_read_once_to_rank_all_roles(spark):
+    # People, skills and roles made up for this test.
+    role = Row("role", "core_skills", "important_skills", "nice_to_have", "keywords")
+    profiles = [role("Cook", ["knives", "ovens"], ["menus"], None, ["kitchen"]), role("Clerk", ["files"], [], [], []), role("None", [], [], [], [])]
+    people = spark.createDataFrame([(1, [" Knives ", "menus"], "a Kitchen"), (2, ["FILES", None], None), (3, [], ""), (4, None, "x"), (4, [""], "x")],
+                                   "id int, skills array<string>, text string")
+    user = F.transform("skills", lambda s: F.reverse(F.reverse(resumes.normalize_skill(s))))
+    ranked = people.select("id", resumes.ranked_roles(user, F.col("text"), profiles).alias("roles"))
+    assert [(r.id, [(x.role, x.ratio) for x in r.roles]) for r in ranked.collect()] == [
+        (1, [("Cook", 10 / 12), ("Clerk", 0.0), ("None", 0.0)]), (2, [("Clerk", 1.0), ("Cook", 0.0), ("None", 0.0)]),
+        *[(i, [("Clerk", 0.0), ("Cook", 0.0), ("None", 0.0)]) for i in (3, 4, 4)]]
+    assert ranked._jdf.queryExecution().optimizedPlan().toString().count("reverse(reverse(") == 1
