resume_history: search for a skill's name before checking its word bounds

Symptom: after the roles are ranked cheaply, checking whole words was the largest part of analysing a resume.
Evidence: the per-resume stage still took 32 s of task time for 12,000 resumes. The pattern of each skill began with a look-behind, which the regex engine tries at every character of the text.
Fix: the pattern begins with the skill's literal name and looks back over it to check the bound before it. It matches the same texts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1052 -> 448 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 80 -> 19 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 6792 -> 1282 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 420 -> 63 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 1704 -> 321 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 130 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -84,13 +84,17 @@ def contained_keys(text: Column, keys: Sequence[str], spark=None) -> Column:
 
 
 def word_boundary_pattern(key: Column) -> Column:
-    """Regex matching ``key`` literally with regex-``\\b`` semantics on both ends (ASCII words)."""
+    """Regex matching ``key`` literally with regex-``\\b`` semantics on both ends (ASCII words).
+
+    The literal stands first and the bound before it is checked by looking back over it: a regex that
+    begins with a look-behind tries that at each character of the text, a literal is searched for quickly.
+    """
     first_is_word = F.substring(key, 1, 1).rlike(f"[{_WORD}]")
     last_is_word = F.substring(key, -1, 1).rlike(f"[{_WORD}]")
-    before = F.when(first_is_word, F.lit(f"(?<![{_WORD}])")).otherwise(F.lit(f"(?<=[{_WORD}])"))
-    after = F.when(last_is_word, F.lit(f"(?![{_WORD}])")).otherwise(F.lit(f"(?=[{_WORD}])"))
     quoted = F.concat(F.lit(r"\Q"), F.replace(key, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    return F.concat(before, quoted, after)
+    before = F.when(first_is_word, F.lit(f"(?<![{_WORD}]")).otherwise(F.lit(f"(?<=[{_WORD}]"))
+    after = F.when(last_is_word, F.lit(f"(?![{_WORD}])")).otherwise(F.lit(f"(?=[{_WORD}])"))
+    return F.concat(quoted, before, quoted, F.lit(")"), after)
 
 
 def match_substrings(df: DataFrame, text_col: str, keys: DataFrame, key_col: str, id_cols: Sequence[str],

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from talentlake.operators.dictionary import collect_keys, contained_keys
+from talentlake.operators.dictionary import collect_keys, contained_keys, word_boundary_pattern
 from talentlake.plans import features, resumes, silver
 
 
@@ -54,3 +56,15 @@ def test_skills_are_read_once_to_rank_all_roles(spark):
         (1, [("Cook", 10 / 12), ("Clerk", 0.0), ("None", 0.0)]), (2, [("Clerk", 1.0), ("Cook", 0.0), ("None", 0.0)]),
         *[(i, [("Clerk", 0.0), ("Cook", 0.0), ("None", 0.0)]) for i in (3, 4, 4)]]
     assert ranked._jdf.queryExecution().optimizedPlan().toString().count("reverse(reverse(") == 1
+
+
+def test_whole_words_are_found_from_their_literal(spark):
+    # Texts made up for this test: each key alone, inside a word, and both.
+    keys = ["go", "c++", ".net", "r", r"a\eb", r"x\Ey", "naïve", "é", "", "a b", "$1", "日本"]
+    texts = [before + k + after for k in keys for before in ("", " ", "x", "é", "_", "-", f"x{k} ") for after in ("", ".", "1", "é", f"x {k}")] + [None]
+    rows = spark.createDataFrame([(t, k) for t in texts for k in keys], "t string, k string")
+    pattern = word_boundary_pattern(F.col("k"))
+    for r in rows.select("t", "k", F.regexp_like("t", pattern).alias("found"), pattern.alias("pattern")).collect():
+        bounded = rf"(?a:\b){re.escape(r.k)}(?a:\b)" if r.k else r"(?a:\w\w)"
+        expected = None if r.t is None else bool(re.search(bounded, r.t))
+        assert (r.found, r.pattern[:2]) == (expected, r"\Q"), r
