posting_features: count skills with hash-set tests instead of a map search

Symptom: posting_features took 2544 task seconds per GB, and its CPU seconds grew as the input to the power 1.53.
Evidence: one stage without a shuffle took 94 s of task time for 90,000 postings. Each skill found in a posting was looked up in a literal map of all skill names, which Spark searches entry by entry, so each lookup cost more as the taxonomy grew.
Fix: lookup_by_sets groups the names by their value and tests them with IN, which is a hash lookup. Beyond 100 different values it still uses the map.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1393 -> 540 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 115 -> 40 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7699 -> 2367 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 259 -> 83 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1384 -> 548 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 120 -> 42 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -46,6 +46,24 @@ def lookup(key, mapping: dict, default=None) -> Column:
     return value if default is None else F.coalesce(value, F.lit(default))
 
 
+def lookup_by_sets(key: Column, mapping: dict, default, max_values: int = 100) -> Column:
+    """``lookup`` in a dictionary of many keys but few different values: one hash-set test per value.
+
+    A literal map is searched entry by entry, so each lookup there costs more as the dictionary grows.
+    That is still the way for more than ``max_values`` values. ``key`` may be evaluated once per value.
+    """
+    keys_of: dict = {}
+    for k, value in mapping.items():
+        if value is not None and value != default:
+            keys_of.setdefault(value, []).append(k)
+    if len(keys_of) > max_values:
+        return lookup(key, mapping, default)
+    expr = None
+    for value, keys in keys_of.items():
+        expr = F.when(key.isin(keys), value) if expr is None else expr.when(key.isin(keys), value)
+    return F.lit(default) if expr is None else expr.otherwise(default)
+
+
 def ordered_levels(text, levels: Sequence[tuple[str, int]], default: int) -> Column:
     """Level of the LAST keyword of ``levels`` contained in ``text`` (later entries win)."""
     t = col_of(text)

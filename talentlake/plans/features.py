@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentlake.functions.rules import lookup_by_sets
 from talentlake.functions.text import bind, occurrences, split_entries
 from talentlake.operators.dictionary import contained_keys, match_substrings
 from talentlake.operators.joins import join_dimension
@@ -136,10 +137,8 @@ def base_features(cleaned: DataFrame, skills: DataFrame) -> DataFrame:
     rows_by_key = _small_map(per_name, "key", "rows")
     if rows_by_key is not None:
         # Bounded taxonomy: match and count in the posting's own row, no shuffle of postings.
-        weights = F.create_map(*[F.lit(x) for kv in rows_by_key.items() for x in kv]) if rows_by_key else None
         found = contained_keys(text, list(rows_by_key), cleaned.sparkSession)
-        count = (F.aggregate(found, F.lit(0).cast("long"), lambda a, k: a + F.try_element_at(weights, k))
-                 if weights is not None else F.lit(0))
+        count = F.aggregate(found, F.lit(0).cast("long"), lambda a, k: a + lookup_by_sets(k, rows_by_key, 1))
         counts = None
     else:
         matched = match_substrings(cleaned.select("job_id", text.alias("_t")), "_t", skills, "skill_name",

@@ -68,3 +68,18 @@ def test_whole_words_are_found_from_their_literal(spark):
         bounded = rf"(?a:\b){re.escape(r.k)}(?a:\b)" if r.k else r"(?a:\w\w)"
         expected = None if r.t is None else bool(re.search(bounded, r.t))
         assert (r.found, r.pattern[:2]) == (expected, r"\Q"), r
+
+
+def test_each_category_of_a_skill_counts_without_searching_a_map(spark):
+    # Postings and skills made up for this test; a blank skill name occurs in every text.
+    skills = spark.createDataFrame([(f"Skill{i:02d}", c) for i in range(60) for c in "abc"[:1 + i % 3]] + [("", "a"), ("", "b")],
+                                   "skill_name string, skill_category string")
+    texts = [("1", "skill00 and SKILL01", "Skill02, Skill02"), ("2", None, "skill03"), ("2", None, None), (None, "skill5", "")]
+    cleaned = spark.createDataFrame(texts, "job_id string, description_clean string, requirements string").withColumns(
+        {c: F.lit(None).cast("string") for c in ("title_clean", "location_standardized", "experience_level_standardized",
+                                                 "employment_type_standardized")}
+        | {c: F.lit(None).cast("double") for c in ("salary_min_usd", "salary_max_usd")})
+    found = features.base_features(cleaned, skills)
+    assert [(r.job_id, r.skill_count) for r in found.collect()] == [("1", 8), ("2", 3), ("2", 2), (None, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "INSET" in plan and "element_at" not in plan and "keys: [" not in plan

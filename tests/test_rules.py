@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from talentlake.functions.rules import lookup, lookup_by_sets
 from talentlake.functions.text import split_entries, title_letter_runs, ws_trim
 from talentlake.operators.dedupe import newest_per_key
 from talentlake.plans import gold, silver
@@ -78,3 +79,12 @@ def test_newest_per_key_keeps_null_keys_and_breaks_ties(spark):
                                "job_id string, external_id string, scraped_at timestamp")
     got = sorted(r.job_id for r in newest_per_key(df, ["external_id"], ["scraped_at", "job_id"]).collect())
     assert got == ["b", "c", "d"]
+
+
+def test_lookup_by_sets_equals_a_map(spark):
+    few = {f"k{i}": (None, "a", "b", "x")[i % 4] for i in range(60)} | {"": "a"}
+    many = {f"k{i}": f"v{i}" for i in range(60)}
+    keys = [*few, "K1", "other", None]
+    for mapping, most in ((few, 100), (many, 100), (many, 5), ({}, 100)):
+        found = _one(spark, lambda c: lookup_by_sets(c, mapping, "x", most), keys)
+        assert found == _one(spark, lambda c: lookup(c, mapping, "x"), keys)
