skill_diversity: find categories with hash-set tests instead of a map search

Symptom: the cost of skill_diversity grew faster than its input: with ten times the rows, task seconds per GB rose from 392 to 1328.
Evidence: all the growth was in one stage without a shuffle, 49 s of task time for 90,000 postings. Each required skill was looked up in a literal map of all skill names, which Spark searches entry by entry and which grows with the skills table.
Fix: the names of each category are tested with IN, which is a hash lookup, through lookup_by_sets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 736 -> 361 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 61 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3996 -> 1598 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 136 -> 56 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 789 -> 348 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 63 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -41,19 +41,13 @@ def _entropy(cats: Column) -> Column:
 def diversity_of(raw: DataFrame, raw_skills: DataFrame) -> DataFrame:
     """Normalised Shannon entropy of the categories of each posting's requirement entries.
 
-    With a category dimension of bounded size the lookup is a literal map and every posting
-    is scored in its own row (no shuffle); otherwise entries are exploded and joined.
+    With a category dimension of bounded size the lookup is a set of names per category and every
+    posting is scored in its own row (no shuffle); otherwise entries are exploded and joined.
     """
     categories = _small_map(category_by_key(raw_skills), "key", "skill_category")
     if categories is not None:
-        lookup_map = F.create_map(*[F.lit(x) for kv in categories.items() for x in kv]) if categories else None
-
-        def cat(e: Column) -> Column:
-            if lookup_map is None:
-                return F.lit("Other")
-            return F.coalesce(F.try_element_at(lookup_map, F.lower(e)), F.lit("Other"))
-
-        scored = bind(F.transform(split_entries(F.col("requirements")), cat), lambda c: F.struct(
+        keys = split_entries(F.col("requirements"), lower=True)
+        scored = bind(F.transform(keys, lambda k: lookup_by_sets(k, categories, "Other")), lambda c: F.struct(
             F.size(c).alias("entries"), F.size(F.array_distinct(c)).alias("categories"),
             _entropy(c).alias("diversity")))
         return raw.select("job_id", scored.alias("d")).select("job_id", "d.*")

@@ -83,3 +83,15 @@ def test_each_category_of_a_skill_counts_without_searching_a_map(spark):
     assert [(r.job_id, r.skill_count) for r in found.collect()] == [("1", 8), ("2", 3), ("2", 2), (None, 2)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "INSET" in plan and "element_at" not in plan and "keys: [" not in plan
+
+
+def test_categories_of_entries_are_found_without_searching_a_map(spark):
+    # Postings and skills made up for this test; a name's smallest category counts.
+    skills = spark.createDataFrame([(f" Skill{i}", c) for i in range(60) for c in ("b", "a", "c")[i % 3:]] + [("none", None), (None, "a")],
+                                   "skill_name string, skill_category string")
+    texts = [("1", "skill0, SKILL1 ,Skill2, skill5,"), ("2", "skill2"), ("2", "other, none"), ("3", " , "), (None, "Skill0,x"), ("4", None)]
+    found = features.diversity_of(spark.createDataFrame(texts, "job_id string, requirements string"), skills)
+    assert [tuple(r) for r in found.collect()] == [
+        ("1", 4, 2, 1.0), ("2", 1, 1, 0.0), ("2", 2, 1, 0.0), ("3", 0, 0, None), (None, 2, 2, 1.0), ("4", None, None, 0.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "INSET" in plan and "element_at" not in plan and "keys: [" not in plan
